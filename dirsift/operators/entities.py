@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dirsift.functions.text import WS_CLASS, contains_any
-from dirsift.operators.search import literal_matches
+from dirsift.operators.search import substring_hits
+from dirsift.session import materialize
 
 # Words that mark a question as an outlet lookup (matched as plain substrings).
 LOOKUP_KEYWORDS = ("outlet", "retail", "station", "pump", "location", "where", "find", "near", "around")
@@ -60,9 +61,12 @@ def match_terms_substring(questions: DataFrame, dictionary: DataFrame, gram: int
     matched once, with no text-by-term cross product.
     """
     texts = questions.select("question_id", F.lower(F.col("text")).alias("value"))
+    ids = materialize(texts.select("value").distinct().withColumn("text_id", F.monotonically_increasing_id()),
+                      "texts")
     terms = dictionary.select(F.col("term").alias("pattern")).distinct()
-    hits = literal_matches(terms, texts.select("value").distinct(), gram)
-    pairs = texts.join(hits, "value").select("question_id", F.col("pattern").alias("term"))
+    hits = substring_hits(terms, ids, "text_id", "value", gram)
+    pairs = (texts.join(ids, "value").join(hits, "text_id")
+             .select("question_id", F.col("pattern").alias("term")))
     return _best(pairs.join(dictionary, "term"))
 
 

@@ -100,31 +100,45 @@ def regex_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
     return patterns.join(values, F.regexp_like(F.col("value"), F.col("pattern")))
 
 
-def literal_matches(patterns: DataFrame, values: DataFrame, gram: int = 3) -> DataFrame:
-    """Pairs (pattern, value) where the pattern occurs in value as a plain substring.
-
-    Exact, without crossing patterns and values: a pattern of ``gram`` or more
-    characters is joined on its first ``gram`` characters to every position of
-    every value holding the same characters, then verified in place; a shorter
-    pattern is joined to the value's substrings of its own length.
+def substring_hits(patterns: DataFrame, texts: DataFrame, id_col: str, text_col: str = "value",
+                   gram: int = 3) -> DataFrame:
+    """Pairs (pattern, id) where ``pattern`` occurs as a plain substring of the text with that id.
+
+    Exact, without crossing patterns and texts.  Every text position yields a
+    window as long as the longest pattern; a pattern of ``gram`` or more
+    characters is equi-joined on its first ``gram`` characters to the windows
+    starting with them and verified inside the window, and a shorter pattern
+    is equi-joined to the window prefix of its own length.  Rows carry the
+    window, never the whole text, so long texts cost linear space.
     """
-    p = patterns.withColumn("plen", F.length("pattern"))
-    v = values.withColumn("vlen", F.length("value"))
-    long_p = p.where(F.col("plen") >= gram).withColumn("head", F.substring("pattern", 1, gram))
-    grams = (v.where(F.col("vlen") >= gram)
-             .select("value", F.posexplode(F.expr(f"transform(sequence(1, vlen - {gram} + 1), i -> substring(value, i, {gram}))")).alias("pos0", "head"))
-             .withColumn("pos", F.col("pos0") + 1))
-    long_hits = (long_p.join(grams, "head")
-                 .where(F.expr("substring(value, pos, plen) = pattern"))
-                 .select("pattern", "value"))
-    short_p = p.where(F.col("plen") < gram)
-    subs = []
-    for ln in range(1, gram):
-        subs.append(v.where(F.col("vlen") >= ln).select(
-            "value", F.lit(ln).alias("plen"),
-            F.explode(F.expr(f"transform(sequence(1, vlen - {ln} + 1), i -> substring(value, i, {ln}))")).alias("pattern")))
-    short_hits = short_p.join(reduce(DataFrame.unionByName, subs), ["pattern", "plen"]).select("pattern", "value")
-    return long_hits.unionByName(short_hits).distinct()
+    p = patterns.select("pattern").where(F.length("pattern") >= 1).withColumn("plen", F.length("pattern"))
+    longest = p.agg(F.max("plen").alias("m")).collect()[0]["m"]
+    if longest is None:
+        return patterns.select("pattern", F.lit(None).cast(texts.schema[id_col].dataType).alias(id_col)).limit(0)
+    windows = F.transform(F.sequence(F.lit(1), F.length("_t")),
+                          lambda i: F.substring(F.col("_t"), i, F.lit(longest)))
+    # The length is projected before the explode so that only the windows, not
+    # the text, are copied into the exploded rows.
+    pos = (texts.select(id_col, F.col(text_col).alias("_t"), F.length(text_col).alias("_n"))
+           .where(F.col("_n") >= 1)
+           .select(id_col, "_n", F.posexplode(windows).alias("_p0", "_w"))
+           .withColumn("_pos", F.col("_p0") + 1))
+    keys = F.array(*[F.struct(F.lit(k).alias("klen"), F.substring(F.col("_w"), 1, k).alias("key"))
+                     for k in range(1, gram + 1)])
+    text_keys = (pos.select(id_col, "_w", F.inline(keys))
+                 .where(F.length("key") == F.col("klen")))
+    pattern_keys = p.select("pattern", "plen",
+                            F.least(F.col("plen"), F.lit(gram)).alias("klen"),
+                            F.substring("pattern", 1, gram).alias("key"))
+    hits = (pattern_keys.join(text_keys, ["klen", "key"])
+            .where(F.substring(F.col("_w"), F.lit(1), F.col("plen")) == F.col("pattern")))
+    return hits.select("pattern", id_col).distinct()
+
+
+def literal_matches(patterns: DataFrame, values: DataFrame, gram: int = 3) -> DataFrame:
+    """Pairs (pattern, value) where the pattern occurs in value as a plain substring."""
+    return substring_hits(patterns, values.select(F.col("value").alias("_v"), "value"), "_v", "value",
+                          gram).withColumnRenamed("_v", "value")
 
 
 @dataclass
