@@ -107,9 +107,9 @@ def substring_hits(patterns: DataFrame, texts: DataFrame, id_col: str, text_col:
     Exact, without crossing patterns and texts.  Every text position yields a
     window as long as the longest pattern; a pattern of ``gram`` or more
     characters is equi-joined on its first ``gram`` characters to the windows
-    starting with them and verified inside the window, and a shorter pattern
-    is equi-joined to the window prefix of its own length.  Rows carry the
-    window, never the whole text, so long texts cost linear space.
+    starting with them, a shorter pattern on all of it, and every candidate is
+    verified inside its window; one join serves all pattern lengths.  Rows
+    carry the window, never the whole text, so long texts cost linear space.
     """
     p = patterns.select("pattern").where(F.length("pattern") >= 1).withColumn("plen", F.length("pattern"))
     longest = p.agg(F.max("plen").alias("m")).collect()[0]["m"]

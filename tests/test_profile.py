@@ -1,4 +1,4 @@
-from pyspark.sql import functions as F
+import pytest
 
 from dirsift.operators import profile
 from dirsift.operators.clean import clean_directory
@@ -75,15 +75,9 @@ def test_analytics_panels(spark):
     assert total.n == 10
     labels = [r.label for r in sorted([r for r in rows if r.panel == "top_state"], key=lambda r: r.rank)]
     assert labels[0] == "Maharashtra: 3 outlets"
-    assert sum(r.share for r in rows if r.panel == "bank") == pytest_approx(1.0)
-
-
-def pytest_approx(x):
-    import pytest
-    return pytest.approx(x)
+    assert sum(r.share for r in rows if r.panel == "bank") == pytest.approx(1.0)
 
 
 def test_no_python_udf_in_plans(spark):
     plan = profile.analytics_panels(directory(spark))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert F is not None
