@@ -11,10 +11,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,97 +22,88 @@ from pyspark.sql import types as T
 WORD = re.compile(r"\w+")
 
 
-def word_grams(word: str, buckets: int) -> np.ndarray:
-    """Hash buckets of a word and of its n-grams of three to five characters."""
+def word_grams(word: str) -> set[str]:
+    """A word with its ends marked, and all its n-grams of three to five characters."""
     marked = f"<{word}>"
-    grams = {marked} | {marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
-    return np.array(sorted({xxhash.xxh32_intdigest(g) % buckets for g in grams}))
+    return {marked}.union(*([marked[i:i + n] for i in range(len(marked) - n + 1)] for n in (3, 4, 5)))
 
 
 @dataclass
 class ToxicityModel:
-    """``weight`` is what each n-gram bucket adds to the difference of the two class scores."""
+    """``weight`` is what each n-gram adds to the difference of the two class scores; others add nothing."""
 
-    weight: np.ndarray
+    weight: dict[str, float]
     bias: float
 
 
-def gram_shares(text: str, buckets: int, grams: dict[str, np.ndarray]) -> np.ndarray:
-    """The share of each bucket in a text that is the mean of its words, each the mean of its n-grams."""
+def gram_shares(text: str, known: dict[str, set[str]]) -> dict[str, float]:
+    """The share of each n-gram in a text that is the mean of its words, each the mean of its n-grams."""
     counts = Counter(WORD.findall(text.lower()) or [""])
-    for word in counts.keys() - grams.keys():
-        grams[word] = word_grams(word, buckets)
-    found = [grams[w] for w in counts]
-    parts = np.array([c / len(g) for c, g in zip(counts.values(), found, strict=True)]) / counts.total()
-    return np.bincount(np.concatenate(found), np.repeat(parts, [len(g) for g in found]), buckets)
+    total, shares = counts.total(), {}
+    for word, n in counts.items():
+        if word not in known:
+            known[word] = word_grams(word)
+        part = n / total / len(known[word])
+        for gram in known[word]:
+            shares[gram] = shares.get(gram, 0.0) + part
+    return shares
 
 
-def _groups(rows: np.ndarray, others: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Links sorted by ``rows``: the rows that have any, where each begins, and the links' other ends and shares."""
-    order = np.argsort(rows, kind="stable")
-    return *np.unique(rows[order], return_index=True), others[order], share[order]
+def telling_grams(shares: list[dict[str, float]], toxic: np.ndarray, least: int, deviations: float, most: int) -> list[str]:
+    """N-grams found in ``least`` texts or more whose share of toxic texts differs from that of the others.
 
-
-def _gather(groups: tuple[np.ndarray, ...], values: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` rows, the sum of its links' values times their shares."""
-    rows, starts, others, share = groups
-    out = np.zeros((n, values.shape[1]), dtype=np.float32)
-    if len(rows):
-        out[rows] = np.add.reduceat(values[others] * share, starts)
-    return out
-
-
-def train(texts: list[str], toxic: list[int], dim: int = 4, buckets: int = 1 << 17, steps: int = 100,
-          rate: float = 0.02, shrink: float = 3.0, least: int = 5, seed: int = 1) -> ToxicityModel:
+    The difference must exceed ``deviations`` standard deviations; the ``most`` clearest ones are returned.
+    """
+    found = [Counter(), Counter()]
+    for row, label in zip(shares, toxic, strict=True):
+        found[label].update(row.keys())
+    n = np.maximum(np.bincount(toxic, minlength=2), 1)
+    grams = sorted(g for g in found[1].keys() | found[0].keys() if found[0][g] + found[1][g] >= least)
+    if not grams:
+        return []
+    texts = np.array([[c[g] for g in grams] for c in found])
+    share = texts.sum(axis=0) / n.sum()
+    spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n[0] + 1 / n[1]))
+    score = np.abs(texts[1] / n[1] - texts[0] / n[0]) / spread
+    return [grams[i] for i in np.argsort(-score, kind="stable")[:most] if score[i] >= deviations]
+
+
+def train(texts: list[str], toxic: list[int], dim: int = 4, steps: int = 300, rate: float = 0.05, decay: float = 0.003,
+          least: int = 5, deviations: float = 5.0, most: int = 4096, seed: int = 1) -> ToxicityModel:
     """Fit embeddings and softmax together with Adam on all texts at once.
 
-    N-grams found in fewer than ``least`` texts stay neutral.  The others are
-    scaled to even weight, and from the 16th step on every embedding loses ``shrink``
-    times ``rate`` of its length, rising with the steps, so only n-grams that keep helping stay above zero.
+    Only n-grams that differ clearly between the classes get an embedding, see
+    :func:`telling_grams`; the rest would add the noise of a text's language and subject.
     """
-    shares, known = [], {}
-    for text in texts:
-        row = gram_shares(text, buckets, known)
-        at = np.flatnonzero(row)
-        shares.append((at, row[at]))
-    doc = np.repeat(np.arange(len(texts)), [len(at) for at, _ in shares])
-    gram, share = (np.concatenate(x) for x in zip(*shares, strict=True))
-    often = np.bincount(gram, minlength=buckets)[gram] >= min(least, len(texts))
-    used, gram = np.unique(gram[often], return_inverse=True)
-    doc, share = doc[often], share[often]
-    scale = 1 / np.sqrt(np.bincount(gram, share ** 2) / len(texts))
-    share = (share * scale[gram]).astype(np.float32)[:, None]
-    by_doc, by_gram = _groups(doc, gram, share), _groups(gram, doc, share)
+    known: dict[str, set[str]] = {}
+    shares, labels = [gram_shares(text, known) for text in texts], np.array(toxic)
+    grams = telling_grams(shares, labels, least, deviations, most)
+    place = {g: i for i, g in enumerate(grams)}
+    rows = np.zeros((len(texts), len(grams)), dtype=np.float32)
+    for row, found in zip(rows, shares, strict=True):
+        for gram in found.keys() & place.keys():
+            row[place[gram]] = found[gram]
+    scale = 1 / np.sqrt(np.maximum((rows ** 2).mean(axis=0), 1e-12))  # even weight for rare and common n-grams
+    rows *= scale
 
     rng = np.random.default_rng(seed)
-    table = rng.normal(0, 0.01, (len(used), dim)).astype(np.float32)
+    table = rng.normal(0, 0.01, (len(grams), dim)).astype(np.float32)
     out, bias = rng.normal(0, 0.3, (dim, 2)).astype(np.float32), np.zeros(2, dtype=np.float32)
-    target = np.eye(2, dtype=np.float32)[np.array(toxic)]
+    target = np.eye(2, dtype=np.float32)[labels]
     params = [table, out, bias]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for step in range(1, steps + 1):
-        docs = _gather(by_doc, table, len(texts))
+        docs = rows @ table
         scores = docs @ out + bias
         chance = np.exp(scores - scores.max(axis=1, keepdims=True))
         error = (chance / chance.sum(axis=1, keepdims=True) - target) / len(texts)
-        to_grams = _gather(by_gram, error @ out.T, len(table))
-        for p, g, m, v in zip(params, (to_grams, docs.T @ error, error.sum(axis=0)), first, second, strict=True):
+        slopes = (rows.T @ (error @ out.T) + decay * table, docs.T @ error + decay * out, error.sum(axis=0))
+        for p, g, m, v in zip(params, slopes, first, second, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
-            p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v.mean() if p is params[0] else v) / np.sqrt(1 - 0.99 ** step) + 1e-8)
-        if step <= 15:
-            continue
-        table *= np.maximum(0, 1 - rate * shrink * step / steps / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9))
-        if step % 5 == 0 and table.any():  # n-grams at zero leave for good, so later steps are fast
-            kept = table.any(axis=1)
-            there = kept[gram]
-            doc, share, gram = doc[there], share[there], (np.cumsum(kept) - 1)[gram[there]]
-            used, table, first[0], second[0] = used[kept], table[kept], first[0][kept], second[0][kept]
-            scale, params[0] = scale[kept], table
-            by_doc, by_gram = _groups(doc, gram, share), _groups(gram, doc, share)
-    weight = np.zeros(buckets, dtype=np.float32)
-    weight[used] = table @ (out[:, 1] - out[:, 0]) * scale
-    return ToxicityModel(weight, float(bias[1] - bias[0]))
+            p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+    weight = table @ (out[:, 1] - out[:, 0]) * scale
+    return ToxicityModel(dict(zip(grams, weight.tolist(), strict=True)), float(bias[1] - bias[0]))
 
 
 class Scorer(dict):
@@ -125,7 +116,8 @@ class Scorer(dict):
     def __missing__(self, word: str) -> float:
         if len(self) > self.remember:
             self.clear()
-        self[word] = value = float(self.model.weight[word_grams(word, len(self.model.weight))].mean())
+        grams, weight = word_grams(word), self.model.weight
+        self[word] = value = fsum(weight[g] for g in grams & weight.keys()) / len(grams)  # any order, one result
         return value
 
     def score(self, text: str) -> float:
@@ -146,7 +138,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     rows = (docs.select(id_col, F.col(text_col).alias("_text")).where(F.octet_length("_text") <= max_bytes)
             .join(picked, id_col).orderBy(id_col).select("_text", "_toxic").collect())
     if not rows:
-        return ToxicityModel(np.zeros(8, dtype=np.float32), 0.0)
+        return ToxicityModel({}, 0.0)
     return train([r["_text"] for r in rows], [r["_toxic"] for r in rows])
 
 
@@ -157,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Null and empty texts get the score of a text without known words.  Every input
     row gives one row.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # one number for each bucket
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # one number for each of 4,096 n-grams at most
 
     def run(batches):
         scorer = Scorer(shared.value)
