@@ -165,7 +165,8 @@ def repeated_spans(texts: DataFrame, hashes_of: Callable, cut: Callable, repeate
     span = T.StructType([key, T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
 
     found = texts.select("key", "text").mapInArrow(_find_regions(hashes_of, length, probe), region)
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored first: only between two plain shuffles can Spark split the rows of a very common anchor.
+    shared = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
     kept = materialize(found.join(shared, "anchor", "left_semi"), "regions")
     merged = materialize(kept.groupBy("anchor", "region").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "first", "n", "lead")).alias("at")), "merged")

@@ -219,7 +219,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows equal in id and text count as one document and stay or go together.
     """
     first = (group_near_duplicates(docs, id_col, text_col, shingle, distance).where("first")
-             .select(F.struct(F.col(id_col).alias("id"), F.col("text_crc").alias("crc")).alias("_key")).distinct())
+             .select(F.struct(F.col(id_col).alias("id"), F.col("text_crc").alias("crc")).alias("key")).distinct())
     crc = F.crc32(F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")))
-    return (docs.withColumn("_key", F.struct(F.col(id_col).alias("id"), crc.alias("crc")))
-            .join(first, "_key", "left_semi").select(*docs.columns))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), crc.alias("crc")).alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(first, "key", "left_semi").select(*(F.col("row")[c].alias(c) for c in docs.columns))

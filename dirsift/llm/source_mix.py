@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from dirsift.operators.windows import blocked_running_sum
 
 OTHER = "other"
+#: Columns that say where a document stands in the mixed corpus.
+PLACE = ("mix_source", "mix_block", "mix_slot", "mix_order")
 
 
 def frame_shares(weights: dict[str, float], frame: int) -> dict[str, int]:
@@ -63,7 +65,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
     """Give every document its place in the mixed corpus.
 
     Adds ``mix_source``, ``mix_block`` (1-based within the source), ``mix_slot``
-    and ``mix_order``.  Ordered by the last two, documents stand in target
+    and ``mix_order``, in place of columns that have these names.  Ordered by the last two, documents stand in target
     proportions for as long as each source lasts; then the others go on in
     theirs, so no document is left out or repeated.  ``size`` is an SQL
     expression for a document's size, in the unit of ``block``.  Sources
@@ -77,25 +79,24 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
     for slot, source in enumerate(schedule_frame(shares)):
         seen[source] = seen.get(source, 0) + 1
         places.append((source, seen[source] - 1, slot, shares[source]))
-    plan = docs.sparkSession.createDataFrame(places, "mix_source string, _turn long, _slot long, _share long")
-    names = docs.sparkSession.createDataFrame([(s, s) for s in shares], "_name string, mix_source string")
-
-    tagged = (docs.join(F.broadcast(names), F.col(source_col) == F.col("_name"), "left").drop("_name")
-              .withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHER)))
-              .withColumn("mix_order", F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)))
-              .withColumn("_size", F.coalesce(F.expr(size), F.lit(0)).cast("long")))
-    summed = blocked_running_sum(tagged, ["mix_source"], "mix_order", "_size", "_sum", tie_cols=[id_col],
-                                 block_width=1 << 15)
-    blocks = summed.withColumn("mix_block", F.floor(F.greatest(F.col("_sum") - F.col("_size"), F.lit(0)) / block) + 1)
-    shared = F.broadcast(plan.select("mix_source", "_share").distinct())  # both sides have at most `frame` rows
-    return (blocks.join(shared, "mix_source")
-            .withColumn("_turn", (F.col("mix_block") - 1) % F.col("_share")).drop("_share")
-            .join(F.broadcast(plan), ["mix_source", "_turn"])
-            .withColumn("mix_slot", F.floor((F.col("mix_block") - 1) / F.col("_share")) * frame + F.col("_slot"))
-            .drop("_turn", "_slot", "_share", "_size", "_sum"))
+    plan = docs.sparkSession.createDataFrame(places, "mix_source string, turn long, slot long, share long")
+    names = docs.sparkSession.createDataFrame([(s, s) for s in shares], "source string, mix_source string")
+
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"),
+        F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)).alias("mix_order"),
+        F.coalesce(F.expr(size), F.lit(0)).cast("long").alias("size"))
+    named = rows.join(F.broadcast(names), "source", "left").withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHER)))
+    summed = blocked_running_sum(named, ["mix_source"], "mix_order", "size", "end", tie_cols=["id"], block_width=1 << 15)
+    shared = F.broadcast(plan.select("mix_source", "share").distinct())  # like `plan`, `frame` rows at most
+    placed = (summed.withColumn("mix_block", F.floor(F.greatest(F.col("end") - F.col("size"), F.lit(0)) / block) + 1)
+              .join(shared, "mix_source").withColumn("turn", (F.col("mix_block") - 1) % F.col("share")).drop("share")
+              .join(F.broadcast(plan), ["mix_source", "turn"])
+              .withColumn("mix_slot", F.floor((F.col("mix_block") - 1) / F.col("share")) * frame + F.col("slot")))
+    return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in PLACE), *PLACE)
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
     """The documents in mixed order, across and within partitions, without the columns that :func:`mix_sources` added."""
     return (mixed.repartitionByRange("mix_slot", "mix_order").sortWithinPartitions("mix_slot", "mix_order")
-            .drop("mix_source", "mix_block", "mix_slot", "mix_order"))
+            .drop(*PLACE))
