@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dirsift.functions.text import count_reply
 from dirsift.operators import search
 from dirsift.operators.entities import LOOKUP_KEYWORDS, extract_entities, keyword_intent
+from dirsift.session import materialize
 
 PREVIEW_COLUMNS = ("row_id", "name", "location", "address", "district", "state", "bank")
 PREVIEW_TYPE = ("array<struct<row_id:bigint,name:string,location:string,address:string,"
@@ -24,22 +25,25 @@ PREVIEW_TYPE = ("array<struct<row_id:bigint,name:string,location:string,address:
 
 
 def answer_questions(questions: DataFrame, directory: DataFrame, dictionary: DataFrame,
-                     keywords=LOOKUP_KEYWORDS, preview_rows: int = 5) -> DataFrame:
+                     keywords=LOOKUP_KEYWORDS, preview_rows: int = 5,
+                     index: search.DirectoryIndex | None = None) -> DataFrame:
     """Route, extract, search and reply for every question.
 
     ``questions`` must already be one row per question_id with non-empty text
     (see :func:`dirsift.operators.entities.distinct_questions`).  Output:
     question_id, session_id, text, route, district, state, status, n_matches,
-    reply, preview.
+    reply, preview.  Streams pass an ``index`` of the directory, built once with
+    ``preview_rows`` rows.
     """
+    index = index or search.directory_index(directory, preview_rows)
     routed = keyword_intent(questions, keywords).withColumn(
         "route", F.when(F.col("is_lookup"), F.lit("lookup")).otherwise(F.lit("general")))
     lookups = routed.where(F.col("is_lookup")).select("question_id", "text")
-    places = extract_entities(lookups, dictionary)
+    places = materialize(extract_entities(lookups, dictionary), "places")
     pairs = places.select("question_id", "state", "district").withColumn("bank", F.lit(None).cast("string"))
     req = search.effective_filters(pairs)
-    res = search.run_cascade(directory, req.select("tkey", "pid", "f_state", "f_district", "f_bank"))
-    heads = search.first_rows(res, directory, preview_rows)
+    res = search.run_cascade(directory, req.select("tkey", "pid", "f_state", "f_district", "f_bank"), index=index)
+    heads = search.first_rows(res, index.heads, preview_rows)
     preview = (heads.groupBy("tkey").agg(F.array_sort(F.collect_list(
         F.struct("rank", *PREVIEW_COLUMNS))).alias("_p"))
         .select("tkey", F.expr("transform(_p, x -> struct(" + ", ".join(

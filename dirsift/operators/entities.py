@@ -76,7 +76,7 @@ def extract_entities(questions: DataFrame, dictionary: DataFrame, roles=("distri
     Substring matching runs only for questions still missing a token match in
     some role.  Output: question_id, district, district_how, state, state_how.
     """
-    token = match_terms_token(questions, dictionary).withColumn("how", F.lit("token"))
+    token = materialize(match_terms_token(questions, dictionary).withColumn("how", F.lit("token")), "tokens")
     complete = token.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") == len(roles)).select("question_id")
     rest = questions.join(complete, "question_id", "left_anti")

@@ -22,7 +22,8 @@ from dirsift.functions.text import RECORD_START_PATTERN, drop_final_cr, lstrip_w
 from dirsift.operators.windows import blocked_running_sum
 
 # One CSV field: a double-quoted value with doubled inner quotes, or a bare value.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Possessive, so that a field of any length is matched without recursion.
+CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 ROLE_WORDS = {"state": "STATE", "district": "DISTRICT", "bank": "BANK"}
 # Display columns in the order a result table shows them.
 DISPLAY_PREFERRED = ("NAME", "LOCATION", "ADDRESS", "DISTRICT", "STATE", "BANK", "PINCODE")
@@ -70,6 +71,30 @@ def split_csv_row(c) -> "F.Column":
         F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
 
 
+def count_fields(record) -> "F.Column":
+    """Fields of a CSV row: one more than its commas with an even number of double quotes before them."""
+    outside = F.array_join(F.filter(F.split(record, '"'), lambda x, i: i % 2 == 0), "")
+    return F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1
+
+
+def csv_records(lines: DataFrame, block_width: int = 1 << 16) -> DataFrame:
+    """Records of well-formed CSV files as (file, record_no, record); the header is record 0.
+
+    A line begins a record if the quotes before it in its file are balanced; other
+    lines go on inside a quoted value, joined by a newline.  Lines of white space
+    between records are skipped.
+    """
+    text = lines.select("file", "line_no", drop_final_cr("line").alias("text")).withColumn(
+        "quotes", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
+    counted = blocked_running_sum(text, ["file"], "line_no", "quotes", "so_far", block_width=block_width)
+    begins = (F.col("so_far") - F.col("quotes")) % 2 == 0
+    kept = counted.withColumn("begins", begins).where(~F.col("begins") | (strip_ws("text") != ""))
+    numbered = blocked_running_sum(kept, ["file"], "line_no", F.col("begins").cast("int"), "n", block_width=block_width)
+    return (numbered.groupBy("file", (F.col("n") - 1).alias("record_no"))
+            .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+            .select("file", "record_no", F.array_join(F.col("parts.text"), "\n").alias("record")))
+
+
 def file_headers(lines: DataFrame, start_pattern: str = RECORD_START_PATTERN) -> DataFrame:
     """Per file, its header: the first line that starts with a quote and is not a record start.
 

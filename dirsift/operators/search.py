@@ -18,8 +18,9 @@ filter triples.  An off filter is a wildcard: for every on/off pattern of the
 triples the key combinations are re-aggregated with the off columns set to
 null, and each step joins the surviving key prefixes of every triple to those
 aggregates with null-safe equi-joins.  Regular expressions are evaluated once
-per distinct (pattern, column value) pair; literal patterns go through an
-n-gram index instead, so no request is ever crossed with directory rows.
+per distinct (pattern, column value) pair; literal patterns, and expressions
+without special characters, go through an n-gram index instead.  What depends
+on the directory alone is a :class:`DirectoryIndex` that many batches share.
 Each step's survivors are checkpointed, which keeps plans small and cuts
 lineage so a lost executor only recomputes one step.
 """
@@ -100,39 +101,42 @@ def regex_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
     return patterns.join(values, F.regexp_like(F.col("value"), F.col("pattern")))
 
 
+def pattern_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
+    """Like :func:`regex_matches`, but patterns without special characters are looked up as plain text."""
+    special = F.col("pattern").rlike(r"[\\^$.|?*+()\[\]{}]")
+    return (regex_matches(patterns.where(special), values)
+            .unionByName(literal_matches(patterns.where(~special), values).select("pattern", "value")))
+
+
 def substring_hits(patterns: DataFrame, texts: DataFrame, id_col: str, text_col: str = "value",
                    gram: int = 3) -> DataFrame:
     """Pairs (pattern, id) where ``pattern`` occurs as a plain substring of the text with that id.
 
-    Exact, without crossing patterns and texts.  Every text position yields a
-    window as long as the longest pattern; a pattern of ``gram`` or more
-    characters is equi-joined on its first ``gram`` characters to the windows
-    starting with them, a shorter pattern on all of it, and every candidate is
-    verified inside its window; one join serves all pattern lengths.  Rows
-    carry the window, never the whole text, so long texts cost linear space.
+    Exact, without crossing patterns and texts.  Texts are cut into pieces that
+    overlap by the longest pattern.  The distinct keys of a piece (its runs of
+    ``gram`` characters, and shorter ones if there are shorter patterns) are
+    equi-joined to the beginnings of the patterns, and candidates are verified
+    in the piece.  Time and space grow linearly with the texts.
     """
-    p = patterns.select("pattern").where(F.length("pattern") >= 1).withColumn("plen", F.length("pattern"))
-    longest = p.agg(F.max("plen").alias("m")).collect()[0]["m"]
-    if longest is None:
+    starts = (patterns.select("pattern").where(F.length("pattern") >= 1).distinct()
+              .withColumn("key", F.substring("pattern", 1, gram)))
+    found = starts.agg(F.max(F.length("pattern")).alias("longest"), F.collect_set(F.length("key")).alias("sizes")).collect()[0]
+    if not found["sizes"]:
         return patterns.select("pattern", F.lit(None).cast(texts.schema[id_col].dataType).alias(id_col)).limit(0)
-    windows = F.transform(F.sequence(F.lit(1), F.length("_t")),
-                          lambda i: F.substring(F.col("_t"), i, F.lit(longest)))
-    # The length is projected before the explode so that only the windows, not
-    # the text, are copied into the exploded rows.
-    pos = (texts.select(id_col, F.col(text_col).alias("_t"), F.length(text_col).alias("_n"))
-           .where(F.col("_n") >= 1)
-           .select(id_col, "_n", F.posexplode(windows).alias("_p0", "_w"))
-           .withColumn("_pos", F.col("_p0") + 1))
-    keys = F.array(*[F.struct(F.lit(k).alias("klen"), F.substring(F.col("_w"), 1, k).alias("key"))
-                     for k in range(1, gram + 1)])
-    text_keys = (pos.select(id_col, "_w", F.inline(keys))
-                 .where(F.length("key") == F.col("klen")))
-    pattern_keys = p.select("pattern", "plen",
-                            F.least(F.col("plen"), F.lit(gram)).alias("klen"),
-                            F.substring("pattern", 1, gram).alias("key"))
-    hits = (pattern_keys.join(text_keys, ["klen", "key"])
-            .where(F.substring(F.col("_w"), F.lit(1), F.col("plen")) == F.col("pattern")))
-    return hits.select("pattern", id_col).distinct()
+    step = max(256, 2 * found["longest"])
+    cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.length("_t"), F.lit(1)), F.lit(step)),
+                       lambda i: F.substring(F.col("_t"), i, F.lit(step + found["longest"] - 1)))
+    pieces = (texts.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_t")).where(F.length("_t") >= 1)
+              .select("_id", F.posexplode(cuts).alias("_no", "_piece")))
+
+    def runs(n: int):
+        starts_at = F.sequence(F.lit(1), F.greatest(F.length("_piece") - (n - 1), F.lit(1)))
+        return F.transform(starts_at, lambda i: F.substring(F.col("_piece"), i, F.lit(n)))
+
+    keys = pieces.select("_id", "_no", F.explode(F.array_distinct(F.concat(*map(runs, sorted(found["sizes"]))))).alias("key"))
+    near = keys.join(starts, "key").select("_id", "_no", "pattern")
+    return (near.join(pieces, ["_id", "_no"]).where(F.contains("_piece", "pattern"))
+            .select("pattern", F.col("_id").alias(id_col)).distinct())
 
 
 def literal_matches(patterns: DataFrame, values: DataFrame, gram: int = 3) -> DataFrame:
@@ -158,18 +162,39 @@ class CascadeResult:
     pids: list
 
 
-def run_cascade(directory: DataFrame, triples: DataFrame, regex: bool = True, roles=None) -> CascadeResult:
+@dataclass
+class DirectoryIndex:
+    """What searches need of a directory: rows per key combination, and the first rows of each."""
+
+    keys: DataFrame
+    heads: DataFrame
+
+
+def directory_index(directory: DataFrame, n: int = 5, order_col: str = "row_id", roles=None) -> DirectoryIndex:
+    """Store the key combinations and their first ``n`` rows, for :func:`run_cascade` and :func:`first_rows`.
+
+    The first ``n`` hits of any search are among the first ``n`` rows of the key combinations that it finds.
+    """
+    rows = _directory_keys(directory, roles)
+    first = Window.partitionBy(*[f"k_{s}" for s in STEPS]).orderBy(order_col)
+    heads = rows.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n).select(*directory.columns)
+    return DirectoryIndex(materialize(key_combinations(directory, roles), "keys"), materialize(heads, "heads"))
+
+
+def run_cascade(directory: DataFrame, triples: DataFrame, regex: bool = True, roles=None,
+                index: DirectoryIndex | None = None) -> CascadeResult:
     """Run the three-step search for every distinct triple of ``triples``.
 
     ``triples`` must carry tkey, pid, f_state, f_district, f_bank (see
-    :func:`effective_filters`); duplicates are removed here.
+    :func:`effective_filters`); duplicates are removed here.  With an ``index``
+    of the directory its rows are not read.
     """
     spark = directory.sparkSession
     roles = roles or DEFAULT_ROLES
     fcols = [f"f_{s}" for s in STEPS]
     tri = materialize(triples.select("tkey", "pid", *fcols).dropDuplicates(["tkey"]), "triples")
     pids = sorted(r["pid"] for r in tri.select("pid").distinct().collect())
-    keys = materialize(key_combinations(directory, roles), "keys")
+    keys = index.keys if index else materialize(key_combinations(directory, roles), "keys")
     total = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
     star = materialize(_pattern_keys(keys, [p for p in pids if p]), "pattern_keys") if any(pids) else None
 
@@ -209,13 +234,11 @@ def run_cascade(directory: DataFrame, triples: DataFrame, regex: bool = True, ro
         psurv = on_surv.drop("n").join(partial_keys, "tkey", "left_semi")
         patterns = psurv.select(F.col(f).alias("pattern")).distinct()
         values = keys.select(F.col(k).alias("value")).distinct()
-        matches = regex_matches(patterns, values) if regex else literal_matches(patterns, values)
-        hit_keys = (matches.join(star_i, F.col("value") == F.col(k))
-                    .select("pattern", "pid", *level, "n"))
-        partial = (psurv.alias("ps").join(
-            hit_keys.alias("hk"),
+        matches = (pattern_matches if regex else literal_matches)(patterns, values)
+        partial = (psurv.join(matches, F.col(f) == F.col("pattern")).alias("ps").join(
+            star_i.alias("hk"),
             reduce(lambda a, b: a & b,
-                   [F.col("ps.pid") == F.col("hk.pid"), F.col(f"ps.{f}") == F.col("hk.pattern")] +
+                   [F.col("ps.pid") == F.col("hk.pid"), F.col("ps.value") == F.col(f"hk.{k}")] +
                    [F.col(f"ps.{c}").eqNullSafe(F.col(f"hk.{c}")) for c in prefix]))
             .select("ps.tkey", "ps.pid", *[F.col(f"ps.{c}") for c in fcols],
                     *[F.col(f"ps.{c}") for c in prefix], F.col(f"hk.{k}").alias(k), F.col("hk.n").alias("n")))

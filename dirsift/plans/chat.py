@@ -17,7 +17,8 @@ def questions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profile.term_dictionary(cleaned_directory(spark, base_dir))
+    """The places that questions can name, stored because matching reads them several times."""
+    return materialize(profile.term_dictionary(cleaned_directory(spark, base_dir)), "dictionary")
 
 
 def keyword_intent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,9 +44,7 @@ def extract_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answers_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    directory = cleaned_directory(spark, base_dir)
-    dic = materialize(profile.term_dictionary(directory), "dictionary")
-    return ans.answer_questions(questions(spark, base_dir), directory, dic)
+    return ans.answer_questions(questions(spark, base_dir), cleaned_directory(spark, base_dir), dictionary(spark, base_dir))
 
 
 def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +81,8 @@ def history_after_clear(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visible_chat_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every session's visible history, newest first, stored per session."""
+    """Every session's visible history, newest first, stored in session order so that one session is read from few files."""
     log = history.chat_log(materialize(answers_table(spark, base_dir), "answers"))
     visible = history.history_after_clear(log, read_table(spark, base_dir, "chat_clears"))
-    return store_table(history.newest_first(visible), spark, "visible_chat_history", "history")
+    view = history.newest_first(visible).repartitionByRange("session_id", "position").sortWithinPartitions("session_id", "position")
+    return store_table(view, spark, "visible_chat_history", "history")

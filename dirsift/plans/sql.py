@@ -8,6 +8,7 @@ run them in DuckDB and compare with the Spark jobs.
 from __future__ import annotations
 
 from dirsift.functions.text import MISSING_TOKENS, WHITESPACE
+from dirsift.operators.entities import LOOKUP_KEYWORDS
 
 _WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -136,8 +137,7 @@ _QUESTIONS = """WITH q AS (
   SELECT * FROM chat_questions WHERE text IS NOT NULL AND text <> ''
   QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY asked_at) = 1)
 """
-_LOOKUP = "(" + " OR ".join(f"contains(lower(text), '{k}')" for k in (
-    "outlet", "retail", "station", "pump", "location", "where", "find", "near", "around")) + ")"
+_LOOKUP = "(" + " OR ".join(f"contains(lower(text), '{k}')" for k in LOOKUP_KEYWORDS) + ")"
 
 KEYWORD_INTENT_SQL = _QUESTIONS + f"SELECT question_id, {_LOOKUP} AS is_lookup FROM q"
 

@@ -25,7 +25,8 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    # The brackets make the path a pattern: file streams read a single file only through one, and a folder either way.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def _static(spark: SparkSession, base_dir: str):

@@ -1,6 +1,6 @@
 """Streaming versions of the question, search and repair jobs.
 
-Every stream removes repeated deliveries with a keyed ``dropDuplicates``
+Streams of questions and requests remove repeated deliveries with a keyed ``dropDuplicates``
 (exact, held in the checkpointed state store, so it holds across restarts and
 for arbitrarily late rows), then runs the batch operators of this library on
 each micro-batch inside ``foreachBatch`` and appends to a
@@ -39,13 +39,24 @@ def _run(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True)
     return q
 
 
+def _committed_before(sink: CommittedBatchSink, batch: DataFrame, batch_id: int) -> bool:
+    """Whether a replayed batch is in the output already; it is then read through, so that its state is saved."""
+    if not sink.holds(batch.sparkSession, batch_id):
+        return False
+    batch.write.format("noop").mode("overwrite").save()
+    return True
+
+
 def answer_stream(questions: DataFrame, directory: DataFrame, dictionary: DataFrame, out_dir: str,
                   checkpoint: str, with_log: bool = True, trigger_once: bool = True):
     """Answer a stream of chat questions into the ``answers`` (and ``log``) outputs of ``out_dir``."""
-    sink = CommittedBatchSink(out_dir)
+    sink, index = CommittedBatchSink(out_dir), search.directory_index(directory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answered = ans.answer_questions(distinct_questions(batch), directory, dictionary)
+        if _committed_before(sink, batch, batch_id):
+            return
+        new = _stage(distinct_questions(batch), f"{out_dir}/_staging/questions-{batch_id}")
+        answered = ans.answer_questions(new, directory, dictionary, index=index)
         stored = _stage(answered, f"{out_dir}/_staging/batch={batch_id}")
         outputs = {"answers": stored}
         if with_log:
@@ -65,11 +76,13 @@ def _stage(df: DataFrame, path_prefix: str) -> DataFrame:
 def search_stream(requests: DataFrame, directory: DataFrame, out_dir: str, checkpoint: str,
                   trigger_once: bool = True):
     """Answer a stream of search submissions into the ``results`` output of ``out_dir``."""
-    sink = CommittedBatchSink(out_dir)
+    sink, index = CommittedBatchSink(out_dir), search.directory_index(directory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        req = search.effective_filters(batch)
-        res = search.run_cascade(directory, req)
+        if _committed_before(sink, batch, batch_id):
+            return
+        req = _stage(search.effective_filters(batch), f"{out_dir}/_staging/requests-{batch_id}")
+        res = search.run_cascade(directory, req, index=index)
         out = (req.select("request_id", "session_id", "tkey").join(res.triples, "tkey")
                .select("request_id", "session_id", "status", "n_matches", count_reply("n_matches").alias("reply")))
         sink.write_batch(batch_id, {"results": out})
@@ -86,18 +99,21 @@ def history_stream(events: DataFrame, directory: DataFrame, dictionary: DataFram
     sessions it touched (stored with the batch id; readers keep each
     session's latest version).
     """
-    sink = CommittedBatchSink(out_dir)
+    sink, index = CommittedBatchSink(out_dir), search.directory_index(directory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if _committed_before(sink, batch, batch_id):
+            return
         batch = _stage(batch, f"{out_dir}/_staging/events-{batch_id}")
         qs = batch.where(F.col("kind") == "question").select(
             F.col("id").alias("question_id"), "session_id", "text")
         clears = batch.where(F.col("kind") == "clear").select(F.col("id").alias("clear_id"), "session_id")
-        answered = ans.answer_questions(distinct_questions(qs), directory, dictionary)
+        answered = ans.answer_questions(distinct_questions(qs), directory, dictionary, index=index)
         log_new = _stage(history.chat_log(answered), f"{out_dir}/_staging/log-{batch_id}")
         touched = batch.select("session_id").distinct()
-        log_all = sink.read(batch.sparkSession, "log", LOG_SCHEMA).unionByName(log_new)
-        clears_all = sink.read(batch.sparkSession, "clears", "clear_id bigint, session_id bigint").unionByName(clears)
+        log_all = sink.read(batch.sparkSession, "log", LOG_SCHEMA, before=batch_id).unionByName(log_new)
+        clears_all = sink.read(batch.sparkSession, "clears", "clear_id bigint, session_id bigint",
+                               before=batch_id).unionByName(clears)
         view = history.newest_first(history.history_after_clear(
             log_all.join(touched, "session_id", "left_semi"), clears_all.join(touched, "session_id", "left_semi")))
         sessions = touched.withColumn("has_view", F.lit(True))
@@ -120,7 +136,7 @@ def repair_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once:
                   block_width: int = 1 << 16):
     """Repair a stream of export lines into the ``records`` output of ``out_dir``.
 
-    Lines of a file arrive in line_no order, possibly over several batches.
+    Lines of a file arrive once and in line_no order, possibly over several batches.
     State per batch: ``open`` (lines of each file's last, still-open record)
     and ``bases`` (each file's current record number).  A record is appended
     once it is followed by a start line; the open tails are read with
@@ -130,6 +146,8 @@ def repair_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if _committed_before(sink, batch, batch_id):
+            return
         prev = sink.last_committed(spark, before=batch_id)
         if prev is None:
             open_lines = spark.createDataFrame([], LINE_SCHEMA + ", record_no bigint")
@@ -140,7 +158,7 @@ def repair_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once:
             bases = sink.read(spark, "bases", "file string, base bigint", keep_batch=True).where(
                 F.col("batch") == prev).drop("batch")
         new = repair.tag_lines(batch.select("file", "line_no", "line"), block_width=block_width)
-        new = (new.join(F.broadcast(bases), "file", "left")
+        new = (new.join(bases, "file", "left")
                .withColumn("record_no", F.coalesce("base", F.lit(0)) + F.col("record_no"))
                .select("file", "line_no", "line", "record_no"))
         lines_now = _stage(open_lines.unionByName(new), f"{out_dir}/_staging/lines-{batch_id}")
@@ -156,7 +174,7 @@ def repair_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once:
             "bases": all_bases,
         })
 
-    return _run(lines.dropDuplicates(["file", "line_no"]), handle, checkpoint, trigger_once)
+    return _run(lines, handle, checkpoint, trigger_once)
 
 
 def _text():

@@ -2,9 +2,10 @@
 
 ``foreachBatch`` is at-least-once: after a failure the same batch id is run
 again.  Each run of a batch writes to its own attempt folder and, once that
-write has succeeded, a commit marker names the attempt.  Readers keep one
-committed attempt per batch, so a replayed batch never doubles rows and no
-file is ever deleted or overwritten.
+write has succeeded, a commit marker names the attempt.  A batch that is
+committed already is left alone, so a replay changes nothing and no file is
+ever deleted or overwritten.  A folder belongs to one stream: batch numbers of
+a stream with another checkpoint would mean other rows.
 """
 
 from __future__ import annotations
@@ -12,39 +13,58 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose batch runs now; Spark keeps it in the stream's checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+
+
 class CommittedBatchSink:
     """Output tables of one streaming job, below ``path``."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
+    def holds(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether ``batch_id`` is committed.  Raises ValueError if another stream has written to this folder."""
+        commits = self._markers(spark)
+        if commits is None:
+            return False
+        other = commits.where(F.col("stream") != _stream_id(spark)).first()
+        if other:
+            raise ValueError(f"{self.path} holds the output of stream {other['stream']}; a new checkpoint needs a new folder")
+        return not commits.where(F.col("batch") == batch_id).isEmpty()
+
     def write_batch(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
-        """Write every named output of ``batch_id``, then commit them together."""
+        """Write every named output of ``batch_id``, then commit them together, unless it is committed already."""
+        spark = next(iter(outputs.values())).sparkSession
+        if self.holds(spark, batch_id):
+            return
         attempt = "a-" + uuid.uuid4().hex
-        spark = None
         for name, df in outputs.items():
-            spark = df.sparkSession
             df.write.parquet(f"{self.path}/{name}/batch={batch_id}/attempt={attempt}")
-        if spark is not None:
-            spark.createDataFrame([(True,)], "ok boolean").coalesce(1).write.parquet(
-                f"{self.path}/_commits/batch={batch_id}/attempt={attempt}")
+        spark.createDataFrame([(_stream_id(spark),)], "stream string").coalesce(1).write.parquet(
+            f"{self.path}/_commits/batch={batch_id}/attempt={attempt}")
 
-    def commits(self, spark: SparkSession) -> DataFrame:
-        """One committed attempt per batch: (batch, attempt)."""
+    def _markers(self, spark: SparkSession) -> DataFrame | None:
         try:
-            c = spark.read.parquet(f"{self.path}/_commits").select("batch", "attempt")
+            return spark.read.parquet(f"{self.path}/_commits")
         except AnalysisException:
+            return None
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        """One committed attempt per batch: (batch, attempt)."""
+        markers = self._markers(spark)
+        if markers is None:
             return spark.createDataFrame([], "batch long, attempt string")
-        first = Window.partitionBy("batch").orderBy("attempt")
-        return c.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
+        return markers.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
     def read(self, spark: SparkSession, name: str, schema: str | None = None,
-             keep_batch: bool = False) -> DataFrame:
-        """All committed rows of output ``name``."""
+             keep_batch: bool = False, before: int | None = None) -> DataFrame:
+        """All committed rows of output ``name``, or those of the batches below ``before``."""
         try:
             data = spark.read.parquet(f"{self.path}/{name}")
         except AnalysisException:
@@ -52,7 +72,9 @@ class CommittedBatchSink:
                 raise
             empty = spark.createDataFrame([], schema)
             return empty.withColumn("batch", F.lit(None).cast("long")) if keep_batch else empty
-        kept = data.join(F.broadcast(self.commits(spark)), ["batch", "attempt"], "left_semi").drop("attempt")
+        if before is not None:
+            data = data.where(F.col("batch") < before)
+        kept = data.join(self.commits(spark), ["batch", "attempt"], "left_semi").drop("attempt")
         return kept if keep_batch else kept.drop("batch")
 
     def last_committed(self, spark: SparkSession, before: int | None = None) -> int | None:

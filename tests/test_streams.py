@@ -2,14 +2,16 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dirsift.operators import answers, profile, repair
 from dirsift.operators.entities import distinct_questions
-from dirsift.plans import streams
+from dirsift.plans import chat, exports, search, streams
 from dirsift.plans.common import cleaned_directory
 from dirsift.streaming import jobs
 from dirsift.streaming.sink import CommittedBatchSink
+from tests import fixtures
 
 
 def _drop(spark, df, folder, parts):
@@ -27,26 +29,65 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_answer_stream_equals_batch_after_restart(spark, data_root, scratch):
+def test_answer_stream_resumes_from_its_checkpoint(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     q = spark.read.parquet(f"{base}/chat_questions.parquet")
     directory = cleaned_directory(spark, base).cache()
     dic = profile.term_dictionary(directory).cache()
-    src1, src2 = os.path.join(scratch, "in1"), os.path.join(scratch, "in2")
-    first = q.where(F.col("question_id") % 3 == 0)
-    rest = q.where(F.col("question_id") % 3 != 0)
-    _drop(spark, q, src1, [first.where(F.col("question_id") % 2 == 0), first.where(F.col("question_id") % 2 == 1)])
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    jobs.answer_stream(_stream(spark, src1, q.schema), directory, dic, out, ck)
-    # Restart: the same files again plus the rest, with repeated deliveries of earlier questions.
-    _drop(spark, q, src2, [rest, first.limit(20)])
-    stream = _stream(spark, src1, q.schema).unionByName(_stream(spark, src2, q.schema))
-    jobs.answer_stream(stream, directory, dic, out, ck + "-2")
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    first, rest = q.where("question_id % 3 = 0"), q.where("question_id % 3 <> 0")
+    _drop(spark, q, f"{src}/a", [first.where("question_id % 2 = 0"), first.where("question_id % 2 = 1")])
+    jobs.answer_stream(_stream(spark, src, q.schema), directory, dic, out, ck)
+    _drop(spark, q, f"{src}/b", [rest, first.limit(20)])  # the last file delivers earlier questions again
+    jobs.answer_stream(_stream(spark, src, q.schema), directory, dic, out, ck)
     got = CommittedBatchSink(out).read(spark, "answers", jobs.ANSWER_SCHEMA)
     want = answers.answer_questions(distinct_questions(q), directory, dic)
-    assert got.count() == want.count()
-    assert _rows(got.select("question_id", "route", "state", "district", "status", "n_matches")) == \
-        _rows(want.select("question_id", "route", "state", "district", "status", "n_matches"))
+    assert _rows(got.select(*want.columns)) == _rows(want)
+    with pytest.raises(Exception, match="a new checkpoint needs a new folder"):
+        jobs.answer_stream(_stream(spark, src, q.schema), directory, dic, out, ck + "-other")
+
+
+def _forget_commits(checkpoint, batch_id):
+    """Undo Spark's record that a batch is over, as if the job had died just before writing it."""
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+
+
+def test_replayed_history_batch_changes_nothing(spark, scratch):
+    directory = fixtures.directory(spark).cache()
+    dic = profile.term_dictionary(directory).cache()
+    events = spark.createDataFrame([("question", 1, 5, "find Pune"), ("question", 2, 5, "hello"), ("clear", 3, 6, None)],
+                                   "kind string, id long, session_id long, text string")
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    _drop(spark, events, src, [events])
+    run = lambda: jobs.history_stream(_stream(spark, src, events.schema), directory, dic, out, ck)
+    run()
+    view = _rows(jobs.read_history_view(spark, out))
+    assert [(r[0], r[1], r[2], r[3]) for r in view] == [(5, 1, 2, 1), (5, 2, 2, 0), (5, 3, 1, 2), (5, 4, 1, 1), (5, 5, 1, 0)]
+    _forget_commits(ck, 0)
+    run()
+    assert _rows(jobs.read_history_view(spark, out)) == view
+
+
+STREAMS = {
+    "chat_questions": [(streams.answer_question_stream, chat.answer_questions), (streams.chat_log_stream, chat.chat_log),
+                       (streams.visible_history_stream, chat.visible_chat_history)],
+    "search_requests": [(streams.search_request_stream, search.search_request_batch)],
+    "outlet_lines": [(streams.repair_export_stream, exports.repair_outlet_export)],
+}
+
+
+def test_streams_of_tables_in_part_files_equal_the_batch_jobs(spark, data_root, scratch):
+    """Few rows, each table a folder of three part files."""
+    base = os.path.join(data_root, "sf0.001")
+    for name, few in (("outlets", "row_id < 60"), ("chat_questions", "question_id % 9 = 0"), ("chat_clears", "true"),
+                      ("search_requests", "request_id % 3 = 0"), ("outlet_lines", "line_no < 90")):
+        spark.read.parquet(f"{base}/{name}.parquet").where(few).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for stream, batch in (pair for pairs in STREAMS.values() for pair in pairs):
+        want = batch(spark, scratch)
+        got = stream(spark, scratch)
+        assert want.count() > 0
+        assert _rows(got.select(*want.columns)) == _rows(want), stream.__name__
 
 
 def test_committed_sink_ignores_uncommitted_attempts(spark, scratch):
@@ -71,8 +112,3 @@ def test_repair_stream_equals_batch(spark, data_root, scratch):
     got = jobs.read_repaired(spark, out)
     want = repair.stitch_records(repair.tag_lines(lines))
     assert _rows(got) == _rows(want.select(*got.columns))
-
-
-def test_search_stream_job_runs(spark, data_root):
-    df = streams.search_request_stream(spark, os.path.join(data_root, "sf0.001"))
-    assert df.select("request_id").distinct().count() == df.count() > 0
