@@ -105,7 +105,7 @@ def merge_matrix(symbols: np.ndarray, pair_ranks: PairRanks) -> list[tuple[np.nd
 class Encoder:
     """Token ids of texts; ids of pieces are remembered up to a bounded number."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 400_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 150_000):
         self.split = regex.compile(pattern).findall
         self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         self.pair_ranks, self.known, self.remember = PairRanks(ranks), {}, remember
