@@ -105,10 +105,9 @@ def merge_matrix(symbols: np.ndarray, pair_ranks: PairRanks) -> list[tuple[np.nd
 class Encoder:
     """Token ids of texts; ids of pieces are remembered up to a bounded number."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 150_000):
+    def __init__(self, single: np.ndarray, pair_ranks: PairRanks, pattern: str = SPLIT_PATTERN, remember: int = 150_000):
         self.split = regex.compile(pattern).findall
-        self.single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
-        self.pair_ranks, self.known, self.remember = PairRanks(ranks), {}, remember
+        self.single, self.pair_ranks, self.known, self.remember = single, pair_ranks, {}, remember
 
     def learn(self, pieces: set[str]) -> None:
         by_length: dict[int, list[tuple[str, bytes]]] = {}
@@ -149,10 +148,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and ``tokens`` of every text.  Null and empty texts have no tokens; every row is kept."""
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(docs, rank_path))  # one vocabulary
+    ranks = load_ranks(docs, rank_path)
+    single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+    tables = docs.sparkSession.sparkContext.broadcast((single, PairRanks(ranks)))  # as large as the vocabulary
 
     def run(batches):
-        encoder = Encoder(ranks.value)
+        encoder = Encoder(*tables.value)
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 piece = batch.slice(part, 256)

@@ -36,38 +36,43 @@ class ToxicityModel:
     bias: float
 
 
-def gram_shares(text: str, known: dict[str, set[str]]) -> dict[str, float]:
-    """The share of each n-gram in a text that is the mean of its words, each the mean of its n-grams."""
-    counts = Counter(WORD.findall(text.lower()) or [""])
-    total, shares = counts.total(), {}
-    for word, n in counts.items():
-        if word not in known:
-            known[word] = word_grams(word)
-        part = n / total / len(known[word])
-        for gram in known[word]:
-            shares[gram] = shares.get(gram, 0.0) + part
-    return shares
-
-
-def telling_grams(shares: list[dict[str, float]], toxic: np.ndarray, least: int, deviations: float, most: int) -> list[str]:
+def telling_grams(texts: list[str], toxic: list[int], least: int, deviations: float, most: int) -> list[str]:
     """N-grams found in ``least`` texts or more whose share of toxic texts differs from that of the others.
 
     The difference must exceed ``deviations`` standard deviations; the ``most`` clearest ones are returned.
     """
     found = [Counter(), Counter()]
-    for row, label in zip(shares, toxic, strict=True):
-        found[label].update(row.keys())
+    for text, label in zip(texts, toxic, strict=True):
+        found[label].update(set().union(*map(word_grams, set(WORD.findall(text.lower())))))
     n = np.maximum(np.bincount(toxic, minlength=2), 1)
     grams = sorted(g for g in found[1].keys() | found[0].keys() if found[0][g] + found[1][g] >= least)
     if not grams:
         return []
-    texts = np.array([[c[g] for g in grams] for c in found])
-    share = texts.sum(axis=0) / n.sum()
+    counts = np.array([[c[g] for g in grams] for c in found])
+    share = counts.sum(axis=0) / n.sum()
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n[0] + 1 / n[1]))
-    score = np.abs(texts[1] / n[1] - texts[0] / n[0]) / spread
+    score = np.abs(counts[1] / n[1] - counts[0] / n[0]) / spread
     return [grams[i] for i in np.argsort(-score, kind="stable")[:most] if score[i] >= deviations]
 
 
+def gram_shares(texts: list[str], grams: list[str]) -> np.ndarray:
+    """For each text, the share of each n-gram: a text is the mean of its words, a word the mean of its n-grams."""
+    place = {g: i for i, g in enumerate(grams)}
+    rows = np.zeros((len(texts), len(grams)), dtype=np.float32)
+    known: dict[str, tuple[int, list[int]]] = {}
+    for row, text in zip(rows, texts, strict=True):
+        counts = Counter(WORD.findall(text.lower()) or [""])
+        total = counts.total()
+        for word, n in counts.items():
+            if word not in known:
+                own = word_grams(word)
+                known[word] = len(own), sorted(place[g] for g in own & place.keys())
+            size, hits = known[word]
+            if hits:
+                row[hits] += n / total / size
+    return rows
+
+
 def train(texts: list[str], toxic: list[int], dim: int = 4, steps: int = 300, rate: float = 0.05, decay: float = 0.003,
           least: int = 5, deviations: float = 5.0, most: int = 4096, seed: int = 1) -> ToxicityModel:
     """Fit embeddings and softmax together with Adam on all texts at once.
@@ -75,14 +80,9 @@ def train(texts: list[str], toxic: list[int], dim: int = 4, steps: int = 300, ra
     Only n-grams that differ clearly between the classes get an embedding, see
     :func:`telling_grams`; the rest would add the noise of a text's language and subject.
     """
-    known: dict[str, set[str]] = {}
-    shares, labels = [gram_shares(text, known) for text in texts], np.array(toxic)
-    grams = telling_grams(shares, labels, least, deviations, most)
-    place = {g: i for i, g in enumerate(grams)}
-    rows = np.zeros((len(texts), len(grams)), dtype=np.float32)
-    for row, found in zip(rows, shares, strict=True):
-        for gram in found.keys() & place.keys():
-            row[place[gram]] = found[gram]
+    labels = np.array(toxic)
+    grams = telling_grams(texts, toxic, least, deviations, most)
+    rows = gram_shares(texts, grams)
     scale = 1 / np.sqrt(np.maximum((rows ** 2).mean(axis=0), 1e-12))  # even weight for rare and common n-grams
     rows *= scale
 
