@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,6 @@ class PairRanks:
     def __init__(self, ranks: dict[bytes, int]):
         pairs = {(ranks[t[:i]] << 20) | ranks[t[i:]]: r for t, r in ranks.items() for i in range(1, len(t))
                  if t[:i] in ranks and t[i:] in ranks}
-        self.ranks = pairs
         self.bits = max(4, (4 * len(pairs)).bit_length())
         self.keys = np.full(1 << self.bits, -1, dtype=np.int64)
         self.values = np.full(1 << self.bits, NONE, dtype=np.int64)
@@ -55,6 +55,12 @@ class PairRanks:
             keys, values, slots = keys[rest], values[rest], (slots[rest] + 1) & ((1 << self.bits) - 1)
             self.depth += 1
 
+    @cached_property
+    def ranks(self) -> dict[int, int]:
+        """The same table for single look-ups, built only where a very long piece turns up."""
+        used = self.keys >= 0
+        return dict(zip(self.keys[used].tolist(), self.values[used].tolist(), strict=True))
+
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
@@ -103,34 +109,58 @@ def merge_matrix(symbols: np.ndarray, pair_ranks: PairRanks) -> list[tuple[np.nd
 
 
 class Encoder:
-    """Token ids of texts; ids of pieces are remembered up to a bounded number."""
+    """Token ids of texts; ids of pieces are remembered up to a bounded number.
+
+    Ids are held as the bytes of 32-bit integers, which take a fifth of the memory of Python lists.
+    """
 
-    def __init__(self, single: np.ndarray, pair_ranks: PairRanks, pattern: str = SPLIT_PATTERN, remember: int = 150_000):
+    def __init__(self, single: np.ndarray, pair_ranks: PairRanks, pattern: str = SPLIT_PATTERN, remember: int = 250_000):
         self.split = regex.compile(pattern).findall
         self.single, self.pair_ranks, self.known, self.remember = single, pair_ranks, {}, remember
 
     def learn(self, pieces: set[str]) -> None:
-        by_length: dict[int, list[tuple[str, bytes]]] = {}
+        by_length: dict[int, list[str]] = {}
         for piece in pieces:
-            raw = piece.encode()
-            if len(raw) > LONG_PIECE:
-                start = self.single[np.frombuffer(raw, np.uint8)].tolist()
-                self.known[piece] = merge_symbols(start, lambda a, b: (r := self.pair_ranks.ranks.get((a << 20) | b)) is not None and (r, r) or None)
-            else:
-                by_length.setdefault(len(raw), []).append((piece, raw))
+            by_length.setdefault(len(piece.encode()), []).append(piece)
         for size, group in by_length.items():
+            if size > LONG_PIECE:
+                self.known.update((piece, self.merge_long(piece.encode())) for piece in group)
+                continue
             for part in range(0, len(group), 1 << 15):
                 block = group[part:part + (1 << 15)]
-                matrix = self.single[np.frombuffer(b"".join([raw for _, raw in block]), np.uint8)].reshape(-1, size)
+                matrix = self.single[np.frombuffer("".join(block).encode(), np.uint8)].reshape(-1, size)
                 for rows, tokens in merge_matrix(matrix, self.pair_ranks):
-                    self.known.update(zip([block[r][0] for r in rows.tolist()], tokens.tolist(), strict=True))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+                    ids, width = tokens.astype(np.int32).tobytes(), 4 * tokens.shape[1]
+                    self.known.update(zip(map(block.__getitem__, rows.tolist()),
+                                          [ids[i:i + width] for i in range(0, len(ids), width)], strict=True))
+
+    def merge_long(self, raw: bytes) -> bytes:
+        pairs = self.pair_ranks.ranks
+        start = self.single[np.frombuffer(raw, np.uint8)].tolist()
+        return np.array(merge_symbols(start, lambda a, b: (r := pairs.get((a << 20) | b)) is not None and (r, r) or None),
+                        dtype=np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """A list of token ids for each text."""
         if len(self.known) > self.remember:
             self.known.clear()
         pieces = [self.split(text) for text in texts]
         self.learn(set().union(*pieces) - self.known.keys())
-        return [list(chain.from_iterable(map(self.known.__getitem__, p))) for p in pieces]
+        ids = [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def token_bytes(tokens: pa.ListArray, vocabulary: pa.BinaryArray) -> pa.BinaryArray:
+    """The joined bytes of each list of token ids; null for a null list."""
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(tokens), 0).to_pylist()])
+    words = vocabulary.take(tokens.flatten())
+    if words.null_count:
+        raise ValueError("token ids that the vocabulary does not have")
+    _, places, data = words.buffers()
+    joined = np.frombuffer(places, np.int32, len(words) + 1)[ends] if len(words) else np.zeros(len(ends), np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(joined.tobytes()), data or pa.py_buffer(b"")])
+    return pc.if_else(tokens.is_valid(), texts, None)
 
 
 def load_ranks(df: DataFrame, path: str) -> dict[bytes, int]:
@@ -158,8 +188,7 @@ def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_c
             for part in range(0, batch.num_rows, 256):
                 piece = batch.slice(part, 256)
                 ids = encoder.encode([t or "" for t in piece.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(ids, pa.list_(pa.int32()))],
-                                                 [id_col, "tokens"])
+                yield pa.RecordBatch.from_arrays([piece.column(0), ids], [id_col, "tokens"])
 
     rows = docs.select(F.col(id_col), F.col(text_col).alias("_text"))
     return rows.mapInArrow(run, T.StructType([rows.schema[0], T.StructField("tokens", T.ArrayType(T.IntegerType()))]))
@@ -167,17 +196,16 @@ def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_c
 
 def decode_tokens(encoded: DataFrame, rank_path: str, tokens_col: str = "tokens") -> DataFrame:
     """Add ``decoded``, the bytes that the tokens stand for (null for null tokens)."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(load_ranks(encoded, rank_path))
+    names = {rank: token for token, rank in load_ranks(encoded, rank_path).items()}
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(
+        pa.array([names.get(i) for i in range(max(names) + 1)], pa.binary()))  # one vocabulary
 
     def run(batches):
-        names = {rank: token for token, rank in ranks.value.items()}
         for batch in batches:
             column = batch.schema.get_field_index(tokens_col)
             for part in range(0, batch.num_rows, 256):
                 piece = batch.slice(part, 256)
-                texts = [None if ids is None else b"".join(map(names.__getitem__, ids))
-                         for ids in piece.column(column).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(texts, pa.binary())],
+                yield pa.RecordBatch.from_arrays([*piece.columns, token_bytes(piece.column(column), vocabulary.value)],
                                                  [*piece.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
