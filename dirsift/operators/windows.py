@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dirsift.session import materialize
+
 
 def blocked_running_sum(df: DataFrame, group_cols, order_col: str, value, out_col: str,
                         tie_cols=(), descending: bool = False, block_width: int = 1 << 16) -> DataFrame:
@@ -42,3 +44,18 @@ def blocked_position(df: DataFrame, group_cols, order_col: str, out_col: str = "
                      tie_cols=(), descending: bool = False, block_width: int = 1 << 16) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row within its group."""
     return blocked_running_sum(df, group_cols, order_col, F.lit(1), out_col, tie_cols, descending, block_width)
+
+
+def sorted_position(df: DataFrame, order_cols, out_col: str = "position") -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row among all rows, in the order of ``order_cols``.
+
+    The rows are sorted by range over many tasks and stored; a row's position is
+    its place in its range plus the sizes of the ranges before.
+    """
+    stored = materialize(df.orderBy(*order_cols).withColumn("_at", F.monotonically_increasing_id()), "sorted")
+    placed = stored.withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off"))
+    return (placed.join(offsets, "_range")
+            .withColumn(out_col, F.col("_off") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+            .drop("_at", "_range", "_off"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dirsift.operators import profile
+from dirsift.operators import listings, profile
 from dirsift.plans.common import cleaned_directory, store_table
+from dirsift.plans.exports import load_office_exports
+from dirsift.session import run_dir
 
 
 def load_outlet_directory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -13,6 +15,20 @@ def load_outlet_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_table(cleaned_directory(spark, base_dir), spark, "load_outlet_directory", "outlets")
 
 
+def merge_repeated_outlets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """List every outlet once; the merged directory and a map of all row ids to those kept are stored."""
+    directory, out = cleaned_directory(spark, base_dir), run_dir(spark, "merge_repeated_outlets")
+    listings.repeated_listings(directory).write.parquet(f"{out}/kept_rows")
+    listings.merge_listings(directory, spark.read.parquet(f"{out}/kept_rows")).write.parquet(f"{out}/outlets")
+    return spark.read.parquet(f"{out}/outlets")
+
+
+def add_delivered_outlets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the outlets in the offices' files that the directory lacks; returns the stored new directory."""
+    updated = listings.add_listings(cleaned_directory(spark, base_dir), load_office_exports(spark, base_dir))
+    return store_table(updated, spark, "add_delivered_outlets", "outlets")
+
+
 def overview_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outlets, and exact distinct states, districts and banks."""
     return profile.overview_metrics(cleaned_directory(spark, base_dir))
