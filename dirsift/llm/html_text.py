@@ -1,15 +1,18 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped so that every block of a page is one line.  The lengths of
-neighbouring lines are summed over a sliding window; the text of an article
-stands out as a surge of that sum and ends where it dives.  The lines between
-the two points, extended to the element that holds them, are the main text.
+neighbouring lines are summed over a sliding window; running text stands out as
+a surge of that sum and ends where it dives.  The stretches between such points
+that belong to the article are joined, with what stands between them, and
+extended to the element that holds them; text directly in the body is cut at
+the first surge and the last dive.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,20 +34,38 @@ MARKED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|a
                     r"cookies?|consent|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|"
                     r"promoted|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])", re.IGNORECASE)
 #: Elements that can hold a whole article.
-HOLDERS = set("article main section div td body".split())
+HOLDERS = set("article main section div td".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Running text, even where it is short.
+PROSE = HEADINGS | {"p", "blockquote", "pre"}
+WINDOW, SURGE = 3, 60
 
 
-def page_lines(html: str) -> list[tuple[str, tuple[int, ...]]]:
-    """Each block's text, without boilerplate elements, and the numbers of the holders around it."""
-    lines: list[tuple[str, tuple[int, ...]]] = []
-    open_: list[tuple[str, bool, int]] = []  # tag, whether its text is left out, number of the holder or 0
+class Line(NamedTuple):
+    text: str
+    block: str  # tag of the block
+    holders: tuple[int, ...]  # numbers of the holders around it, outermost first
+    asides: tuple[int, ...]  # numbers of the elements around it that look like no part of an article
+
+
+class Page(NamedTuple):
+    lines: list[Line]
+    articles: dict[int, str]  # tags of the article and main elements
+
+
+def read_page(html: str) -> Page:
+    """The text of each block of a page, and the elements around it."""
+    lines: list[Line] = []
+    open_: list[tuple[str, int, bool, bool]] = []  # tag, number, whether it is an aside, whether inline text is left out
     run: list[str] = []
-    at = holders = hidden = 0
+    articles: dict[int, str] = {}
+    at = number = hidden = 0
+    block = ""
 
     def close_line() -> None:
         text = SPACES.sub(" ", unescape("".join(run))).strip()
         if text:
-            lines.append((text, tuple(n for _, _, n in open_ if n)))
+            lines.append(Line(text, block, tuple(n for t, n, _, _ in open_ if t in HOLDERS), tuple(n for _, n, aside, _ in open_ if aside)))
         run.clear()
 
     for token in TOKEN.finditer(html):
@@ -52,59 +73,116 @@ def page_lines(html: str) -> list[tuple[str, tuple[int, ...]]]:
             run.append(html[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if not tag or tag in INLINE and not MARKED.search(token["attrs"]) and not token["end"]:
+        if not tag or tag in INLINE and not token["end"] and not bool(MARKED.search(token["attrs"])):
             continue
         if token["end"]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
             if tag not in INLINE:
                 close_line()
+                block = ""
             if depth is not None:
-                hidden -= sum(out for _, out, _ in open_[depth:])
+                hidden -= sum(out for _, _, _, out in open_[depth:])
                 del open_[depth:]
             continue
         if tag not in INLINE:
             close_line()
-        if tag not in VOID and tag not in ("p", "li", "html"):
-            article = any(t in ("article", "main") for t, _, _ in open_)
-            out = tag in ASIDE or tag == "header" and not article or tag not in ("body", "article", "main") and bool(MARKED.search(token["attrs"]))
-            holders += 1
-            open_.append((tag, out, holders if tag in HOLDERS else 0))
-            hidden += out
+        if tag in VOID:
+            continue
+        if tag not in INLINE:
+            block = tag
+        if tag in ("p", "li", "html", "body"):
+            continue
+        number += 1
+        marked = bool(MARKED.search(token["attrs"]))
+        if tag in ("article", "main"):
+            articles[number] = tag
+            marked = False
+        elif tag == "header":
+            marked = marked or not any(t in ("article", "main") for t, _, _, _ in open_)
+        inline = tag in INLINE
+        open_.append((tag, number, not inline and (marked or tag in ASIDE), inline))
+        hidden += inline
     if not hidden:
         run.append(html[at:])
     close_line()
-    return lines
+    return Page(lines, articles)
 
 
-def text_span(lengths: list[int], window: int = 3, surge: int = 60) -> tuple[int, int]:
-    """First and last line (exclusive) of the stretch with most text between a surge and a dive.
+def text_stretches(lines: list[Line]) -> list[tuple[int, int]]:
+    """First and last line (exclusive) of every stretch of text between a surge and a dive.
 
-    The sum over ``window`` lines rises above ``surge`` where an article begins and
-    falls to zero or the end where it is over.  A page that never surges is one stretch.
+    The sum over a window of lines rises above the surge where running text begins
+    and falls to half of it or the end where it is over.
     """
-    blocks = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    best, start = (0, 0, len(lengths)), None
-    for i, size in enumerate([*blocks, 0]):
-        if start is None and size > surge:
+    lengths = [len(line.text) for line in lines]
+    found, start = [], None
+    for i in range(len(lengths) + 1):
+        size = sum(lengths[i:i + WINDOW])
+        if start is None and size > SURGE:
             start = i
-        elif start is not None and (i == len(blocks) or size <= surge // 2):
-            best = max(best, (sum(lengths[start:i]), start, i))
+        elif start is not None and (i == len(lengths) or size <= SURGE // 2):
+            found.append((start, i))
             start = None
-    return best[1:]
+    return found
+
+
+def text_size(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines)
+
+
+def without_asides(page: Page) -> list[Line]:
+    """The lines outside menus, notices and the like."""
+    return [line for line in page.lines if not line.asides]
+
+
+def common_holders(lines: list[Line]) -> tuple[int, ...]:
+    around = lines[0].holders
+    for line in lines:
+        around = tuple(a for a, b in zip(around, line.holders, strict=False) if a == b)
+    return around
+
+
+def article_lines(lines: list[Line], articles: dict[int, str]) -> list[Line]:
+    """The lines of the article among those of a page."""
+    stretches = text_stretches(lines)
+    if not stretches:
+        return lines
+    first, last = max(stretches, key=lambda s: text_size(lines[s[0]:s[1]]))
+    surge = lines[first:last]
+    size = text_size(surge)
+    for root in sorted({n for line in surge for n in line.holders if n in articles}):
+        if 2 * text_size([line for line in surge if root in line.holders]) > size:
+            around = common_holders([line for start, end in stretches for line in lines[start:end] if root in line.holders])
+            whole = next((n for n in around if articles.get(n) == "article"), root)
+            return [line for line in lines if whole in line.holders]
+
+    def long_lines(start: int, end: int) -> list[int]:
+        return [i for i in range(start, end) if len(lines[i].text) > SURGE // 2] or list(range(start, end))
+
+    def holders_of(start: int, end: int) -> tuple[int, ...]:
+        return common_holders([lines[i] for i in long_lines(start, end)])
+
+    own = holders_of(first, last)
+    joined = [s for s in stretches if own and holders_of(*s)[:len(own)] == own or 10 * text_size(lines[s[0]:s[1]]) >= size
+              or any(line.block in HEADINGS for line in lines[s[0]:s[1]])]
+    start, end = long_lines(*joined[0])[0], joined[-1][1]
+    if around := holders_of(*joined[0]):
+        start = next(i for i, line in enumerate(lines) if line.holders[:len(around)] == around)
+    else:
+        while start and lines[start - 1].block in PROSE:
+            start -= 1
+    if around := holders_of(*joined[-1]):
+        end = 1 + max(i for i, line in enumerate(lines) if line.holders[:len(around)] == around)
+    else:
+        while end < len(lines) and lines[end].block in PROSE:
+            end += 1
+    return lines[start:end]
 
 
 def main_text(html: str) -> str:
     """The article of a page, one block a line; empty if the page has no text."""
-    lines = page_lines(html)
-    if not lines:
-        return ""
-    start, end = text_span([len(text) for text, _ in lines])
-    around = lines[start][1]
-    for _, holders in lines[start:end]:
-        around = tuple(a for a, b in zip(around, holders, strict=False) if a == b)
-    if around:  # short first and last lines of the same article
-        start, end = 0, len(lines)
-    return "\n".join(text for text, holders in lines[start:end] if holders[:len(around)] == around)
+    page = read_page(html)
+    return "\n".join(line.text for line in article_lines(without_asides(page), page.articles))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -1,6 +1,6 @@
 """The main text of made-up pages."""
 
-from dirsift.llm.html_text import extract_main_text
+from dirsift.llm.html_text import extract_main_text, main_text
 
 LONG = "A sentence of the article that is long enough to stand out from menus. " * 3
 PAGE = f"""<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
@@ -17,3 +17,20 @@ def test_pages(spark):
     assert [got[i].text for i in (2, 3, 4, 5)] == ["", "", "plain é text", ""]
     assert all(r.n_chars == len(r.text) for r in got.values())
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_all_sections_of_an_article():
+    items = "<ul><li>a<li>b<li>c<li>d</ul>"
+    numbers = "<table><tr><td>1<td>2<td>3<tr><td>4<td>5<td>6</table>"
+    parts = f"<section><h2>Intro</h2><p>{LONG}</p>{items}{numbers}</section><section><h2>More</h2><p>{LONG[:80]}</p></section>"
+    whole = ["Intro", LONG.strip(), *"abcd123456", "More", LONG[:80].strip()]
+    for page in (f"<main>{parts}</main>", f"<body>{parts}</body>", f"<body><div>{parts.replace('section', 'div')}</div></body>",
+                 f"<main>{parts}<section><h2>End</h2><p>Brief.</p></section></main>"):
+        assert main_text(page).split("\n")[:len(whole)] == whole
+    assert main_text(f"<main>{parts}<section><h2>End</h2><p>Brief.</p></section></main>").endswith("End\nBrief.")
+
+
+def test_text_in_the_body_is_cut_at_surge_and_dive():
+    menu = "<ul><li>Home<li>News<li>Shop<li>Help</ul>"
+    page = f"<body>{menu}<h1>Title</h1><p>{LONG}</p>{menu}<p>{LONG}</p><p>End.</p>{menu}</body>"
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), "Home", "News", "Shop", "Help", LONG.strip(), "End."]
