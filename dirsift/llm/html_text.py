@@ -11,6 +11,7 @@ the first surge and the last dive.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -27,12 +28,15 @@ SPACES = re.compile(r"\s+")
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never part of an article.
+#: Elements whose text is not part of an article, unless they enclose it.
 ASIDE = set("nav footer aside form head button select menu dialog".split())
-#: Words in a class, id or role that mark menus, notices, adverts, comments and the like.
-MARKED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|"""
-                    r"cookies?|consent|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|"
-                    r"promoted|related|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?![a-z])", re.IGNORECASE)
+NAMES = re.compile(r"""(?<!\S)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Classes, ids and roles of menus, notices, adverts, comments and the like.
+MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
+             "masthead menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social "
+             "sponsored subscribe toolbar widget".split())
+#: Words that such names are joined with; "has-sidebar" or "no-comments" name a layout instead.
+JOINED = set("area bar body box buttons items links list main posts site slot top unit".split())
 #: Elements that can hold a whole article.
 HOLDERS = set("article main section div td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -51,6 +55,19 @@ class Line(NamedTuple):
 class Page(NamedTuple):
     lines: list[Line]
     articles: dict[int, str]  # tags of the article and main elements
+    wrappers: set[int]  # asides that may enclose the article: forms, and those around the only article elements
+    named: set[int]  # asides by their name alone
+
+
+@lru_cache(4096)
+def is_marked(attrs: str) -> bool:
+    """Whether a whole class, id or role names something beside the article."""
+    for found in NAMES.finditer(attrs):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = set(re.findall(r"[^\W\d_]+", name))
+            if words & MARKED and words <= MARKED | JOINED:
+                return True
+    return False
 
 
 def read_page(html: str) -> Page:
@@ -59,8 +76,9 @@ def read_page(html: str) -> Page:
     open_: list[tuple[str, int, bool, bool]] = []  # tag, number, whether it is an aside, whether inline text is left out
     run: list[str] = []
     articles: dict[int, str] = {}
+    forms, around_articles, named = set(), set(), set()
     at = number = hidden = 0
-    block = ""
+    block, free = "", False
 
     def close_line() -> None:
         text = SPACES.sub(" ", unescape("".join(run))).strip()
@@ -73,7 +91,7 @@ def read_page(html: str) -> Page:
             run.append(html[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
-        if not tag or tag in INLINE and not token["end"] and not bool(MARKED.search(token["attrs"])):
+        if not tag or tag in INLINE and not token["end"] and not is_marked(token["attrs"]):
             continue
         if token["end"]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
@@ -93,19 +111,27 @@ def read_page(html: str) -> Page:
         if tag in ("p", "li", "html", "body"):
             continue
         number += 1
-        marked = bool(MARKED.search(token["attrs"]))
+        marked = is_marked(token["attrs"])
         if tag in ("article", "main"):
             articles[number] = tag
+            if not marked:
+                asides = {n for _, n, aside, _ in open_ if aside}
+                free = free or asides <= forms
+                around_articles |= asides
             marked = False
         elif tag == "header":
             marked = marked or not any(t in ("article", "main") for t, _, _, _ in open_)
         inline = tag in INLINE
+        if tag == "form":
+            forms.add(number)
+        elif marked and tag not in ASIDE:
+            named.add(number)
         open_.append((tag, number, not inline and (marked or tag in ASIDE), inline))
         hidden += inline
     if not hidden:
         run.append(html[at:])
     close_line()
-    return Page(lines, articles)
+    return Page(lines, articles, forms if free else forms | around_articles, named)
 
 
 def text_stretches(lines: list[Line]) -> list[tuple[int, int]]:
@@ -131,7 +157,17 @@ def text_size(lines: list[Line]) -> int:
 
 
 def without_asides(page: Page) -> list[Line]:
-    """The lines outside menus, notices and the like."""
+    """The lines outside menus, notices and the like; an aside that encloses the main surge of text is none."""
+    for allowed in (page.wrappers, page.wrappers | page.named):
+        lines = [line for line in page.lines if allowed.issuperset(line.asides)]
+        if allowed != page.wrappers and any(n in page.articles for line in lines if not line.asides for n in line.holders):
+            break  # the article is short
+        stretches = [lines[start:end] for start, end in text_stretches(lines)]
+        if stretches:
+            surge = max(stretches, key=text_size)
+            kept = {n for n in {n for line in surge for n in line.asides}
+                    if 2 * text_size([line for line in surge if n in line.asides]) > text_size(surge)}
+            return [line for line in page.lines if kept.issuperset(line.asides)]
     return [line for line in page.lines if not line.asides]
 
 

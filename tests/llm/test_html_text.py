@@ -34,3 +34,19 @@ def test_text_in_the_body_is_cut_at_surge_and_dive():
     menu = "<ul><li>Home<li>News<li>Shop<li>Help</ul>"
     page = f"<body>{menu}<h1>Title</h1><p>{LONG}</p>{menu}<p>{LONG}</p><p>End.</p>{menu}</body>"
     assert main_text(page).split("\n") == ["Title", LONG.strip(), "Home", "News", "Shop", "Help", LONG.strip(), "End."]
+
+
+def test_wrappers_around_the_article_are_kept():
+    text = f"<h1>Title</h1><p>{LONG}</p>"
+    for names in ("content has-sidebar", "no-sidebar", "with-nav", "post no-comments", "content widget"):
+        for inner in (text, f"<article>{text}</article>"):
+            assert main_text(f'<body><nav>Home</nav><div class="{names}">{inner}</div></body>') == f"Title\n{LONG.strip()}"
+    for inner in (text, f"<article>{text}</article>"):
+        page = f'<body><form action="/"><nav>{LONG}</nav><div>{inner}</div><div id="comments">{LONG * 3}</div></form><div>Legal note</div></body>'
+        assert main_text(page) == f"Title\n{LONG.strip()}"
+
+
+def test_asides_longer_than_the_article_stay_out():
+    aside = f'<div class="site-footer">{LONG * 2}</div><aside>{LONG * 2}</aside>'
+    assert main_text(f"<body><div><h1>Title</h1><p>{LONG}</p></div><form><p>{LONG[:70]}</p></form>{aside}</body>") == f"Title\n{LONG.strip()}"
+    assert main_text(f'<body><div class="ad">{LONG}</div><article><p>Brief.</p></article>{aside}</body>') == "Brief."
