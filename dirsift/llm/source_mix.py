@@ -3,48 +3,52 @@
 Each source is cut into blocks of even size.  A source with weight w must have
 delivered its j-th block between slot (j - 1) / w and slot j / w (Pfair
 scheduling).  Serving the released block with the earliest deadline keeps every
-source within one block of its share at any point.  Weights are whole shares of
-a frame, so the schedule of one frame repeats and any block's slot is a formula.
+source within one block of its share at any point.  One task serves the blocks
+in turn; it sees the sizes of the sources only, never their documents.
 """
 
 from __future__ import annotations
 
-from heapq import heappop, heappush
+from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
+from itertools import islice
+from math import ceil, floor
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dirsift.operators.windows import blocked_running_sum
+from dirsift.session import materialize
 
 OTHER = "other"
 #: Columns that say where a document stands in the mixed corpus.
 PLACE = ("mix_source", "mix_block", "mix_slot", "mix_order")
 
 
-def frame_shares(weights: dict[str, float], frame: int) -> dict[str, int]:
-    """Whole shares that add up to ``frame``, at least one for each source."""
-    total = sum(weights.values())
-    exact = {s: w / total * frame for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    while (gap := frame - sum(shares.values())) != 0:
-        step = 1 if gap > 0 else -1
-        most = max((s for s in shares if step > 0 or shares[s] > 1), key=lambda s: (step * (exact[s] - shares[s]), s))
-        shares[most] += step
-    return shares
-
-
-def schedule_frame(shares: dict[str, int]) -> list[str]:
-    """The source served in each slot of one frame, earliest deadline first."""
-    frame, ready, waiting = sum(shares.values()), [], {}
-    for source, share in shares.items():
-        for j in range(share):
-            waiting.setdefault(j * frame // share, []).append((-(-(j + 1) * frame // share), source))
-    slots = []
-    for slot in range(frame):
-        for job in waiting.get(slot, ()):
-            heappush(ready, job)
-        slots.append(heappop(ready)[1])
-    return slots
+def schedule_blocks(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Number of the source, of its block (from 1) and of the slot for every block, earliest deadline first.
+
+    Slots that only sources without further blocks could fill stay empty.
+    """
+    total = sum(weights)
+    every = [total / w for w in weights]  # slots from block to block
+    near = 1e-6  # keeps rounding errors from moving a whole slot
+    ready = [(ceil(gap - near), i, 1) for i, gap in enumerate(every) if blocks[i] > 0]
+    heapify(ready)
+    waiting: list[tuple[int, int, int]] = []
+    slot = 0
+    while ready or waiting:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, j = heappop(waiting)
+            heappush(ready, (ceil(j * every[i] - near), i, j))
+        _, i, j = heappop(ready)
+        yield i, j, slot
+        if j < blocks[i]:
+            heappush(waiting, (floor(j * every[i] + near), i, j + 1))
+        slot += 1
 
 
 def smoothed_weights(docs: DataFrame, source_col: str = "source", size: str = "1", power: float = 0.5,
@@ -69,30 +73,34 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
     proportions for as long as each source lasts; then the others go on in
     theirs, so no document is left out or repeated.  ``size`` is an SQL
     expression for a document's size, in the unit of ``block``.  Sources
-    without a weight, null included, share the weight of "other".
+    without a weight, null included, share the weight of "other", or the least
+    weight if it has none.  Slots are stored ``frame`` at a time.
     """
-    if len(weights) >= frame:
-        raise ValueError(f"{len(weights)} sources need a frame of more slots than {frame}")
-    shares = frame_shares(weights if OTHER in weights else weights | {OTHER: min(weights.values())}, frame)
-    seen: dict[str, int] = {}
-    places = []
-    for slot, source in enumerate(schedule_frame(shares)):
-        seen[source] = seen.get(source, 0) + 1
-        places.append((source, seen[source] - 1, slot, shares[source]))
-    plan = docs.sparkSession.createDataFrame(places, "mix_source string, turn long, slot long, share long")
-    names = docs.sparkSession.createDataFrame([(s, s) for s in shares], "source string, mix_source string")
-
+    named = docs.sparkSession.createDataFrame([(s, s, float(w)) for s, w in weights.items()], "source string, mix_source string, weight double")
     rows = docs.select(
         F.struct(*docs.columns).alias("row"), F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"),
         F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)).alias("mix_order"),
         F.coalesce(F.expr(size), F.lit(0)).cast("long").alias("size"))
-    named = rows.join(F.broadcast(names), "source", "left").withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHER)))
-    summed = blocked_running_sum(named, ["mix_source"], "mix_order", "size", "end", tie_cols=["id"], block_width=1 << 15)
-    shared = F.broadcast(plan.select("mix_source", "share").distinct())  # like `plan`, `frame` rows at most
+    rows = (rows.join(F.broadcast(named.drop("weight")), "source", "left")
+            .withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHER))))
+
+    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)]
+        least = min((w for _, _, w in found if w), default=1.0)
+        served = schedule_blocks([w or least for _, _, w in found], [n for _, n, _ in found])
+        while places := list(islice(served, frame)):
+            sources, numbers, slots = zip(*places, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array([found[i][0] for i in sources], pa.string()), pa.array(numbers, pa.int64()),
+                                              pa.array(slots, pa.int64())], ["mix_source", "mix_block", "mix_slot"])
+
+    lasts = rows.groupBy("mix_source").agg((F.floor(F.sum("size") / block) + 1).alias("blocks"))
+    sources = lasts.join(named.select("mix_source", "weight"), "mix_source", "left").select("mix_source", "blocks", "weight")
+    plan = materialize(sources.repartition(1).sortWithinPartitions("mix_source")
+                       .mapInArrow(serve, "mix_source string, mix_block long, mix_slot long"), "schedule")
+
+    summed = blocked_running_sum(rows, ["mix_source"], "mix_order", "size", "end", tie_cols=["id"], block_width=1 << 15)
     placed = (summed.withColumn("mix_block", F.floor(F.greatest(F.col("end") - F.col("size"), F.lit(0)) / block) + 1)
-              .join(shared, "mix_source").withColumn("turn", (F.col("mix_block") - 1) % F.col("share")).drop("share")
-              .join(F.broadcast(plan), ["mix_source", "turn"])
-              .withColumn("mix_slot", F.floor((F.col("mix_block") - 1) / F.col("share")) * frame + F.col("slot")))
+              .join(plan, ["mix_source", "mix_block"]))
     return placed.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in PLACE), *PLACE)
 
 

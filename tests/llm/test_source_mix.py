@@ -7,12 +7,21 @@ from tests.llm.rows import documents
 
 
 def test_schedule_stays_within_a_block():
-    shares = source_mix.frame_shares({"a": 5.0, "b": 3.3, "c": 0.001, "d": 1.9}, 100)
-    served = dict.fromkeys(shares, 0)
-    for slot, source in enumerate(source_mix.schedule_frame(shares), 1):
-        served[source] += 1
-        assert all(abs(served[s] - slot * w / 100) < 1 for s, w in shares.items())
-    assert served == shares
+    for weights in ([5.0, 3.3, 0.001, 1.9], [n ** 0.5 for n in range(1, 21)], [0.4996, 0.4999, 0.0005], [100.0] + [0.37] * 300):
+        served = [0] * len(weights)
+        for at, (source, block, slot) in enumerate(source_mix.schedule_blocks(weights, [10 ** 6] * len(weights))):
+            served[source] += 1
+            assert (block, slot) == (served[source], at)
+            if at % 97 == 0 or at < 500:
+                assert all(abs(n - (at + 1) * w / sum(weights)) < 1 + 1e-6 for n, w in zip(served, weights, strict=True))
+            if at == 60_000:
+                break
+
+
+def test_every_block_has_one_slot():
+    served = list(source_mix.schedule_blocks([1.0, 1e-4, 2.0], [5, 40, 0]))
+    assert sorted((i, j) for i, j, _ in served) == [(0, j) for j in range(1, 6)] + [(1, j) for j in range(1, 41)]
+    assert all(a[2] < b[2] for a, b in zip(served, served[1:], strict=False))
 
 
 def test_documents_follow_the_weights(spark):
