@@ -51,20 +51,18 @@ def schedule_blocks(weights: list[float], blocks: list[int]) -> Iterator[tuple[i
         slot += 1
 
 
-def smoothed_weights(docs: DataFrame, source_col: str = "source", size: str = "1", power: float = 0.5,
-                     named: int = 200) -> dict[str, float]:
-    """Target weights from the corpus: each source's size to a power below one, which lifts small sources.
+def smoothed_weights(docs: DataFrame, source_col: str = "source", size: str = "1", power: float = 0.5) -> DataFrame:
+    """The ``weight`` of every ``source``: its size to a power below one, which lifts small sources.
 
-    The ``named`` largest sources get a weight each; all others share one.
+    Documents without a source count as the source "other".
     """
-    sizes = docs.groupBy(F.coalesce(source_col, F.lit(OTHER)).alias("s")).agg(F.sum(F.expr(size)).cast("double").alias("n"))
-    top = {r["s"]: r["n"] or 0.0 for r in sizes.orderBy(F.desc("n"), "s").limit(named).collect()}
-    total = sizes.agg(F.sum("n")).first()[0] or 0.0
-    top[OTHER] = top.get(OTHER, 0.0) + max(0.0, total - sum(top.values()))
-    return {s: n ** power for s, n in top.items() if n > 0} or {OTHER: 1.0}
+    sizes = docs.groupBy(F.coalesce(F.col(source_col).cast("string"), F.lit(OTHER)).alias("source")).agg(
+        F.sum(F.expr(size)).cast("double").alias("size"))
+    weight = F.pow(F.greatest("size", F.lit(1.0)), F.lit(power))
+    return materialize(sizes.select("source", weight.alias("weight")), "weights")
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_id", source_col: str = "source",
+def mix_sources(docs: DataFrame, weights: DataFrame | dict[str, float], id_col: str = "doc_id", source_col: str = "source",
                 size: str = "1", block: int = 65536, frame: int = 1000) -> DataFrame:
     """Give every document its place in the mixed corpus.
 
@@ -76,13 +74,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
     without a weight, null included, share the weight of "other", or the least
     weight if it has none.  Slots are stored ``frame`` at a time.
     """
-    named = docs.sparkSession.createDataFrame([(s, s, float(w)) for s, w in weights.items()], "source string, mix_source string, weight double")
+    if isinstance(weights, dict):
+        weights = F.broadcast(docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double"))
+    named = weights.select("source", F.col("source").alias("mix_source"))
     rows = docs.select(
         F.struct(*docs.columns).alias("row"), F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"),
         F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)).alias("mix_order"),
         F.coalesce(F.expr(size), F.lit(0)).cast("long").alias("size"))
-    rows = (rows.join(F.broadcast(named.drop("weight")), "source", "left")
-            .withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHER))))
+    rows = rows.join(named, "source", "left").withColumn("mix_source", F.coalesce("mix_source", F.lit(OTHER)))
 
     def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True)]
@@ -94,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], id_col: str = "doc_i
                                               pa.array(slots, pa.int64())], ["mix_source", "mix_block", "mix_slot"])
 
     lasts = rows.groupBy("mix_source").agg((F.floor(F.sum("size") / block) + 1).alias("blocks"))
-    sources = lasts.join(named.select("mix_source", "weight"), "mix_source", "left").select("mix_source", "blocks", "weight")
+    sources = lasts.join(weights.select(F.col("source").alias("mix_source"), "weight"), "mix_source", "left").select("mix_source", "blocks", "weight")
     plan = materialize(sources.repartition(1).sortWithinPartitions("mix_source")
                        .mapInArrow(serve, "mix_source string, mix_block long, mix_slot long"), "schedule")
 

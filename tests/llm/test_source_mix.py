@@ -34,6 +34,13 @@ def test_documents_follow_the_weights(spark):
         assert all(abs(order[:n].count(s) - w * n) < 1 + 1e-9 for s, w in (("big", 0.5), ("small", 0.3), ("other", 0.2)))
 
 
+def test_every_source_has_its_own_weight(spark):
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("site"), F.col("id") % 1000).alias("source"))
+    mixed = source_mix.mix_sources(docs, source_mix.smoothed_weights(docs), block=1)
+    order = [r.mix_source for r in mixed.orderBy("mix_slot", "mix_order").collect()]
+    assert all(len(set(order[n:n + 1000])) == 1000 for n in range(0, 6000, 1000))
+
+
 def test_odd_tables(spark):
     docs = documents(spark, ["a", None, "b b", "b b"], [1, 2, None, None])
     mixed = source_mix.mix_sources(docs, source_mix.smoothed_weights(docs, size="length(text)"), size="length(text)")
