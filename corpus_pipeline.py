@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirsift.llm import byte_bpe, jobs, quality, simhash, source_mix, substring_dedup
+from dirsift.operators.windows import stored_position
 from dirsift.session import materialize
 from dirsift.sources.tables import read_table
 
@@ -36,10 +37,15 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, and the text that they decode to."""
+    """Token ids of every document, and the text that they decode to, in the order in which the documents are stored.
+
+    ``place`` counts the documents in that order, from 1.
+    """
     path = byte_bpe.tokenizer_file(jobs.BYTE_RANKS)
-    return byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, path), path).select(
-        "doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("decoded"))
+    placed = stored_position(docs, "place").select(F.struct("doc_id", "place").alias("at"), "text")
+    in_order = placed.repartitionByRange("at.place").sortWithinPartitions("at.place")  # before encoding, which keeps the order
+    return byte_bpe.decode_tokens(byte_bpe.encode_texts(in_order, path, id_col="at"), path).select(
+        "at.doc_id", "tokens", F.size("tokens").cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("decoded"), "at.place")
 
 
 STAGES = [

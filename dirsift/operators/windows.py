@@ -59,3 +59,17 @@ def sorted_position(df: DataFrame, order_cols, out_col: str = "position") -> Dat
     return (placed.join(offsets, "_range")
             .withColumn(out_col, F.col("_off") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
             .drop("_at", "_range", "_off"))
+
+
+def stored_position(stored: DataFrame, out_col: str = "position") -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row of a stored Parquet table, in the order in which it was written.
+
+    ``stored`` must be the plain table: a scan reads its files in any order, so
+    the position comes from each row's file and its place there.
+    """
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    before = Window.orderBy(F.regexp_extract("_file", r"part-(\d+)", 1).try_cast("long"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_file").count().select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_off"))
+    return (rows.join(F.broadcast(offsets), "_file")  # one row per file
+            .withColumn(out_col, F.col("_off") + F.col("_at") + 1)
+            .drop("_file", "_at", "_off"))

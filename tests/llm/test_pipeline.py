@@ -1,5 +1,7 @@
 """The stages hand on what they keep, over a folder with odd documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import documents
 
@@ -17,3 +19,14 @@ def test_stages(spark, scratch):
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), scratch).columns == docs.columns
+
+
+def test_encoding_keeps_the_mixed_order(spark, scratch):
+    size = F.when(F.col("doc_id") < 300, 1).otherwise(40)  # the last files are the largest, which a scan reads first
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("repeat(uuid(), 9)").alias("word"))
+    docs = docs.select("doc_id", F.array_join(F.array_repeat("word", size), " ").alias("text"))
+    docs.repartitionByRange(8, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{scratch}/mixed")
+    corpus_pipeline.encode_documents(spark, spark.read.parquet(f"{scratch}/mixed"), scratch).write.parquet(f"{scratch}/tokens")
+    rows = spark.read.parquet(f"{scratch}/tokens").select("doc_id", "place", "_metadata.file_name", "_metadata.row_index").collect()
+    assert [r.doc_id for r in sorted(rows, key=lambda r: (r.file_name, r.row_index))] == list(range(400))
+    assert all(r.place == r.doc_id + 1 for r in rows)
