@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirsift.llm import (byte_bpe, hamming_search, html_text, quality, simhash, source_mix, substring_dedup, suffix_dedup,
+from dirsift.llm import (byte_bpe, hamming_search, html_text, piece_bpe, quality, simhash, source_mix, substring_dedup, suffix_dedup,
                          toxicity, word_bpe)
 from dirsift.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,3 +77,13 @@ def source_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_measures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality.measure_quality(read_table(spark, base_dir, "documents"))
+
+
+def piece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded to SentencePiece ids and decoded again."""
+    path = byte_bpe.tokenizer_file(PIECE_MODEL)
+    encoded = piece_bpe.encode_pieces(read_table(spark, base_dir, "documents"), path)
+    return piece_bpe.decode_pieces(encoded, path).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
