@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirsift.llm import (byte_bpe, hamming_search, html_text, piece_bpe, quality, simhash, source_mix, substring_dedup, suffix_dedup,
-                         toxicity, word_bpe)
+from dirsift.llm import (byte_bpe, collocations, hamming_search, html_text, piece_bpe, quality, simhash, source_mix,
+                         substring_dedup, suffix_dedup, token_alignment, toxicity, word_bpe)
 from dirsift.sources.tables import read_table
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+ALIGNED_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,3 +88,14 @@ def piece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.find_collocations(read_table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual the links are in the corpus."""
+    return token_alignment.align_tokenizers(read_table(spark, base_dir, "documents"), byte_bpe.tokenizer_file(ALIGNED_RANKS),
+                                            byte_bpe.tokenizer_file(PIECE_MODEL))
