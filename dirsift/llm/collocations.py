@@ -140,7 +140,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
            .agg(F.collect_list(F.struct("place", "id")).alias("ids")))  # no more than the words of one block
     translated = blocks.select("block", "sequence").join(ids, "block").select(
         "sequence", F.col("ids.place").alias("places"), F.col("ids.id").alias("ids"))
-    filters = translated.mapInArrow(_filter_blocks(longest, layout), "range int, runs binary, remainders binary, counts binary")
+    filters = translated.mapInArrow(_filter_blocks(longest, layout), "range int, " + ", ".join(f"{part} binary" for part in qf.Filter._fields))
     phrases = materialize(filters.repartition("range").sortWithinPartitions("range")
                           .mapInArrow(_merge_ranges(layout, least), "ids array<long>, n long"), "phrases")
     return words, phrases, counted.groupBy("lang").agg(F.sum("n").alias("n"))

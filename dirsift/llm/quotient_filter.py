@@ -14,6 +14,7 @@ import numpy as np
 
 #: Longest n-gram that is packed.
 LONGEST = 4
+BIG = 255
 
 
 class Filter(NamedTuple):
@@ -21,7 +22,8 @@ class Filter(NamedTuple):
 
     runs: bytes  # keys for each quotient, 32 bits each
     remainders: bytes
-    counts: bytes  # 64 bits each
+    counts: bytes  # 8 bits each
+    large: bytes  # counts that do not fit, 64 bits each; BIG marks their places
 
 
 class Layout(NamedTuple):
@@ -114,7 +116,9 @@ def build_filters(left: np.ndarray, right: np.ndarray, counts: np.ndarray, layou
         if end > start:
             within = (quotients[start:end] & np.uint64((1 << layout.quotient) - 1)).astype(np.int64)
             runs = np.bincount(within, minlength=1 << layout.quotient).astype(np.uint32)
-            found[number] = Filter(runs.tobytes(), rest[start:end].tobytes(), counts[start:end].tobytes())
+            own = counts[start:end]
+            found[number] = Filter(runs.tobytes(), rest[start:end].tobytes(), np.minimum(own, BIG).astype(np.uint8).tobytes(),
+                                   own[own >= BIG].tobytes())
         start = end
     return found
 
@@ -133,7 +137,8 @@ def _remainders(low: np.ndarray, right: np.ndarray, half: int, width: int) -> np
 def read_filter(number: int, stored: Filter, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The permuted keys of a filter, in order, and their counts."""
     runs = np.frombuffer(stored.runs, np.uint32)
-    counts = np.frombuffer(stored.counts, np.int64)
+    counts = np.frombuffer(stored.counts, np.uint8).astype(np.int64)
+    counts[counts == BIG] = np.frombuffer(stored.large, np.int64)
     wide = np.zeros((len(counts), 16), np.uint8)
     wide[:, 16 - layout.width:] = np.frombuffer(stored.remainders, np.uint8).reshape(-1, layout.width)
     high, right = wide.view(">u8").astype(np.uint64).T

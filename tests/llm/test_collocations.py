@@ -52,6 +52,7 @@ def test_equals_plain_count(spark, top):
 def test_filters_lose_nothing(word):
     rng = np.random.default_rng(word)
     words = rng.integers(0, min(40, 1 << word), 5000) * max(1, ((1 << word) - 1) // 40)
+    words[:900] = words[0] or 1  # one count of more than 255
     layout = qf.Layout(word, 3, 5)
     keys = [np.concatenate(k) for k in zip(*(qf.pack_ngrams(words, n, layout) for n in (2, 3, 4)), strict=True)]
     halves = [qf.build_filters(*qf.summed(*(k[part::2] for k in keys)), layout) for part in (0, 1)]
