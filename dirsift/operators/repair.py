@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from dirsift.functions.text import RECORD_START_PATTERN, drop_final_cr, lstrip_ws, strip_ws
 from dirsift.operators.windows import blocked_running_sum
 
-# One CSV field: a double-quoted value with doubled inner quotes, or a bare value.
+# One CSV field after its comma: a double-quoted value with doubled inner quotes, or a bare value.
 # Possessive, so that a field of any length is matched without recursion.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+CSV_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+#: Characters of a record beyond which it is not rebuilt.
+MAX_RECORD_CHARS = 1 << 26
 ROLE_WORDS = {"state": "STATE", "district": "DISTRICT", "bank": "BANK"}
 # Display columns in the order a result table shows them.
 DISPLAY_PREFERRED = ("NAME", "LOCATION", "ADDRESS", "DISTRICT", "STATE", "BANK", "PINCODE")
@@ -38,8 +40,22 @@ def tag_lines(lines: DataFrame, start_pattern: str = RECORD_START_PATTERN,
                                block_width=block_width)
 
 
-def stitch_records(tagged: DataFrame) -> DataFrame:
-    """One row per (file, record_no): first_line_no, n_lines and the rebuilt record."""
+def oversized_records(tagged: DataFrame, max_chars: int = MAX_RECORD_CHARS) -> DataFrame:
+    """Records that would be longer than ``max_chars``: file, record_no, n_lines and n_chars.
+
+    Such a record is no record but a stretch of lines in which no start was
+    recognised.  Sizes are summed before the shuffle, so its lines meet nowhere.
+    """
+    return (tagged.groupBy("file", "record_no").agg(F.count("*").alias("n_lines"), F.sum(F.length("text") + 1).alias("n_chars"))
+            .where(F.col("n_chars") > max_chars))
+
+
+def stitch_records(tagged: DataFrame, max_chars: int = MAX_RECORD_CHARS) -> DataFrame:
+    """One row per (file, record_no): first_line_no, n_lines and the rebuilt record.
+
+    The :func:`oversized_records` are left out before any lines are collected.
+    """
+    tagged = tagged.join(oversized_records(tagged, max_chars).select("file", "record_no"), ["file", "record_no"], "left_anti")
     parts = tagged.select("file", "record_no", F.struct(
         "line_no", F.col("text").alias("first"), lstrip_ws("text").alias("rest")).alias("p"))
     grouped = parts.groupBy("file", "record_no").agg(
@@ -65,7 +81,7 @@ def records_per_file(records: DataFrame) -> DataFrame:
 
 def split_csv_row(c) -> "F.Column":
     """Split one CSV line into its field values (quotes removed, doubled quotes undone)."""
-    fields = F.regexp_extract_all(c, F.lit(CSV_FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_PATTERN), 1)  # so that an empty first field counts
     return F.transform(fields, lambda x: F.when(
         x.startswith('"') & x.endswith('"') & (F.length(x) >= 2),
         F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))

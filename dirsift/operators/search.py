@@ -17,9 +17,9 @@ aggregation, then one shuffle).  Requests are reduced to distinct effective
 filter triples.  An off filter is a wildcard: for every on/off pattern of the
 triples the key combinations are re-aggregated with the off columns set to
 null, and each step joins the surviving key prefixes of every triple to those
-aggregates with null-safe equi-joins.  Regular expressions are evaluated once
-per distinct (pattern, column value) pair; literal patterns, and expressions
-without special characters, go through an n-gram index instead.  What depends
+aggregates with null-safe equi-joins.  Regular expressions are tried once per
+distinct column value that has the text they require, which an n-gram index
+finds; plain text is found the same way.  What depends
 on the directory alone is a :class:`DirectoryIndex` that many batches share.
 Each step's survivors are checkpointed, which keeps plans small and cuts
 lineage so a lost executor only recomputes one step.
@@ -91,21 +91,56 @@ def _pattern_keys(keys: DataFrame, pids) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: What an expression may hold for :func:`required_runs` to read it: no flags, look-around, references or coded characters.
+UNREAD = r"\(\?(?!:)|\\[a-zA-Z0-9&&[^dDsSwWbB]]"
+#: Parts of an expression that stand for no certain text, in the order in which they are cut out.
+UNCERTAIN = (
+    r"\\.",                                            # a class such as \d, or an escaped character
+    r"\[\^?[^\[\]]+\]",                               # a set of characters
+    r"\([^()]*\)", r"\([^()]*\)", r"\([^()]*\)",       # groups, innermost first
+    r"[^|\x{1}](?:[*?]|\{[^{}]*\})[+?]?",              # an optional or counted character
+    r"(?:[*?+]|\{[^{}]*\})[+?]?",                      # what counts a part already cut out
+    r"[.^$]",
+)
+CUT = "\x01"
+
+
+def required_runs(pattern) -> "F.Column":
+    """The longest literal text of each alternative of a regular expression, one of which every match contains.
+
+    Null where an alternative has none or the expression uses more than sets,
+    groups, counts and alternatives.
+    """
+    rest = pattern
+    for part in UNCERTAIN:
+        rest = F.regexp_replace(rest, part, CUT)
+    longest = F.transform(F.split(rest, r"\|"), lambda one: F.array_max(F.transform(
+        F.split(one, CUT), lambda run: F.struct(F.length(run).alias("n"), run.alias("run"))))["run"])
+    readable = ~pattern.rlike(UNREAD) & ~rest.rlike(r"[\\\[\](){}]") & ~F.exists(longest, lambda run: run == "")
+    return F.when(readable, longest)
+
+
 def regex_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs (pattern, value) where the pattern, a valid Java regex, finds a match in value.
 
-    Each distinct pair is evaluated once.  The values side is streamed and the
-    patterns side is the build side of a nested-loop join, which Spark
-    broadcasts only while its estimated size is under the broadcast threshold.
+    Every pair is tried, in a nested-loop join.
     """
     return patterns.join(values, F.regexp_like(F.col("value"), F.col("pattern")))
 
 
 def pattern_matches(patterns: DataFrame, values: DataFrame) -> DataFrame:
-    """Like :func:`regex_matches`, but patterns without special characters are looked up as plain text."""
-    special = F.col("pattern").rlike(r"[\\^$.|?*+()\[\]{}]")
-    return (regex_matches(patterns.where(special), values)
-            .unionByName(literal_matches(patterns.where(~special), values).select("pattern", "value")))
+    """The pairs of :func:`regex_matches`, found through an index of the values.
+
+    A match contains one of the expression's required runs of text; values that
+    have one are looked up by n-grams, and only these are tried.  Plain text is
+    its own run.  Only expressions without such a run, like ``.*``, meet every value.
+    """
+    read = materialize(patterns.select("pattern").distinct().withColumn("runs", required_runs(F.col("pattern"))), "expressions")
+    runs = read.select("pattern", F.explode(F.array_distinct("runs")).alias("run"))
+    near = literal_matches(runs.select(F.col("run").alias("pattern")).distinct(), values).withColumnRenamed("pattern", "run")
+    tried = runs.join(near, "run").select("pattern", "value").distinct().where(F.regexp_like(F.col("value"), F.col("pattern")))
+    others = read.where("runs IS NULL").select("pattern")
+    return tried if others.isEmpty() else tried.unionByName(regex_matches(others, values))
 
 
 def substring_hits(patterns: DataFrame, texts: DataFrame, id_col: str, text_col: str = "value",
@@ -113,14 +148,18 @@ def substring_hits(patterns: DataFrame, texts: DataFrame, id_col: str, text_col:
     """Pairs (pattern, id) where ``pattern`` occurs as a plain substring of the text with that id.
 
     Exact, without crossing patterns and texts.  Texts are cut into pieces that
-    overlap by the longest pattern.  The distinct keys of a piece (its runs of
-    ``gram`` characters, and shorter ones if there are shorter patterns) are
-    equi-joined to the beginnings of the patterns, and candidates are verified
-    in the piece.  Time and space grow linearly with the texts.
+    overlap by the longest pattern.  A pattern is looked up by the run of
+    ``gram`` characters that the fewest pieces have (its whole text if it is
+    shorter), so a beginning that many patterns share makes no hot key.
+    Candidates are verified in the piece.  Time and space grow linearly with the texts.
     """
-    starts = (patterns.select("pattern").where(F.length("pattern") >= 1).distinct()
-              .withColumn("key", F.substring("pattern", 1, gram)))
-    found = starts.agg(F.max(F.length("pattern")).alias("longest"), F.collect_set(F.length("key")).alias("sizes")).collect()[0]
+    def runs(column: str, n: int):
+        starts_at = F.sequence(F.lit(1), F.greatest(F.length(column) - (n - 1), F.lit(1)))
+        return F.transform(starts_at, lambda i: F.substring(F.col(column), i, F.lit(n)))
+
+    asked = patterns.select("pattern").where(F.length("pattern") >= 1).distinct()
+    found = asked.agg(F.max(F.length("pattern")).alias("longest"),
+                      F.collect_set(F.least(F.length("pattern"), F.lit(gram))).alias("sizes")).collect()[0]
     if not found["sizes"]:
         return patterns.select("pattern", F.lit(None).cast(texts.schema[id_col].dataType).alias(id_col)).limit(0)
     step = max(256, 2 * found["longest"])
@@ -128,12 +167,15 @@ def substring_hits(patterns: DataFrame, texts: DataFrame, id_col: str, text_col:
                        lambda i: F.substring(F.col("_t"), i, F.lit(step + found["longest"] - 1)))
     pieces = (texts.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_t")).where(F.length("_t") >= 1)
               .select("_id", F.posexplode(cuts).alias("_no", "_piece")))
-
-    def runs(n: int):
-        starts_at = F.sequence(F.lit(1), F.greatest(F.length("_piece") - (n - 1), F.lit(1)))
-        return F.transform(starts_at, lambda i: F.substring(F.col("_piece"), i, F.lit(n)))
-
-    keys = pieces.select("_id", "_no", F.explode(F.array_distinct(F.concat(*map(runs, sorted(found["sizes"]))))).alias("key"))
+    keys = pieces.select("_id", "_no", F.explode(F.array_distinct(F.concat(
+        *(runs("_piece", n) for n in sorted(found["sizes"]))))).alias("key"))
+
+    held = keys.groupBy("key").count()
+    options = asked.select("pattern", F.explode(F.array_distinct(runs("pattern", gram))).alias("key"))
+    # A pattern with a run that no piece has occurs nowhere.
+    rarest = options.join(held, "key", "left").groupBy("pattern").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "key")).alias("least")).where("least.n > 0")
+    starts = materialize(rarest.select("pattern", "least.key"), "starts")
     near = keys.join(starts, "key").select("_id", "_no", "pattern")
     return (near.join(pieces, ["_id", "_no"]).where(F.contains("_piece", "pattern"))
             .select("pattern", F.col("_id").alias(id_col)).distinct())

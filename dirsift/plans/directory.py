@@ -8,6 +8,7 @@ from dirsift.operators import listings, profile
 from dirsift.plans.common import cleaned_directory, store_table
 from dirsift.plans.exports import load_office_exports
 from dirsift.session import run_dir
+from dirsift.sources.versions import current_version, publish
 
 
 def load_outlet_directory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,6 +30,24 @@ def add_delivered_outlets(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_table(updated, spark, "add_delivered_outlets", "outlets")
 
 
+def standardize_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the directory with one spelling per state, district and bank, and missing states filled in."""
+    return store_table(listings.unify_places(cleaned_directory(spark, base_dir)), spark, "standardize_directory", "outlets")
+
+
+def refresh_directory(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the offices' files into the directory and publish it as the new version of the table ``outlets`` in ``out_dir``.
+
+    Later runs go on from the version published last; the first starts from the
+    outlets table.  Without ``out_dir`` a new folder below the checkpoint folder is used.
+    """
+    root = out_dir or run_dir(spark, "refresh_directory")
+    before = current_version(spark, root)
+    directory = spark.read.parquet(f"{before}/outlets") if before else cleaned_directory(spark, base_dir)
+    refreshed = listings.refresh_listings(directory, load_office_exports(spark, base_dir))
+    return spark.read.parquet(f"{publish(spark, root, lambda folder: refreshed.write.parquet(f'{folder}/outlets'))}/outlets")
+
+
 def overview_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outlets, and exact distinct states, districts and banks."""
     return profile.overview_metrics(cleaned_directory(spark, base_dir))

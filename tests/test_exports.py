@@ -2,9 +2,13 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from dirsift.operators import repair
 from dirsift.plans import exports, search
 from dirsift.sources.csv import read_csv
+from dirsift.sources.versions import current_version, publish, read_published
 from tests.fixtures import DIRECTORY_ROWS
 
 
@@ -75,3 +79,85 @@ def test_searches(spark, scratch):
     assert sorted(map(tuple, read_csv(spark, report.folder, hits.schema).collect())) == sorted(map(tuple, hits.collect()))
     search.faceted_search_export(spark, scratch, state="Goa", out_dir=f"{out}-none")
     assert tuple(spark.read.parquet(f"{out}-none/report").first()) == (0, None)
+
+
+TYPED_FILES = {  # made up for the tests
+    "a.csv": '"No","Code","Open","Rate","NO","big","file"\n"1","007","TRUE","1.50","x","9223372036854775807","f"\n"-20","NA"," ","-3","y","9223372036854775808"\n1,2,3,4,5,6,7,8',
+    "b.csv": '"rate","no","code","note",""\n"0","0","12",,"u"\n"","","","",""\n"1.","30"',
+}
+
+
+def test_types_are_found_over_all_files(spark, scratch):
+    summary, records, rejects = exports.type_csv_lines(lines_of(spark, TYPED_FILES))
+    assert sorted(map(tuple, summary.collect())) == sorted([
+        ("no", "bigint", 2, 4), ("code", "string", 2, 2), ("open", "boolean", 1, 1), ("rate", "string", 2, 4),
+        ("big", "string", 1, 2), ("file", "string", 1, 1), ("note", "string", 1, 0), ("", "string", 1, 1)])
+    assert dict(records.dtypes) == {"file": "string", "record_no": "bigint", "no": "bigint", "code": "string", "open": "boolean", "rate": "string",
+                                    "big": "string", "file_": "string", "note": "string", "unnamed": "string"}
+    got = {(r.file, r.record_no): (r.no, r.code, r.open, r.rate, r.file_) for r in records.collect()}
+    assert got == {("a.csv", 1): (1, "007", True, "1.50", "f"), ("a.csv", 2): (-20, None, None, "-3", None),
+                   ("b.csv", 1): (0, "12", None, "0", None), ("b.csv", 3): (30, None, None, "1.", None)}
+    assert [(r.file, r.record_no) for r in rejects.collect()] == [("a.csv", 3)]
+    with open(os.path.join(scratch, "plain.csv"), "w") as f:
+        f.write('day,"sum"\n1,"2.5"\n')
+    summary, records = exports.load_typed_folder(spark, scratch)
+    assert sorted(map(tuple, summary.collect())) == [("day", "bigint", 1, 1), ("sum", "double", 1, 1)]
+    assert [(r.day, r["sum"]) for r in records.collect()] == [(1, 2.5)]
+
+
+def test_unreadable_folder_fails_or_gives_nothing(spark, scratch):
+    missing = os.path.join(scratch, "missing")
+    with pytest.raises(AnalysisException):
+        exports.load_typed_folder(spark, missing)
+    summary, records = exports.load_typed_folder(spark, missing, on_error="empty")
+    assert summary.count() == records.count() == 0 and records.columns == ["file", "record_no"]
+
+
+def test_a_new_version_replaces_the_one_before(spark, scratch):
+    assert current_version(spark, scratch) is None
+    first = publish(spark, scratch, lambda folder: spark.range(2).write.parquet(f"{folder}/t"))
+    before = read_published(spark, scratch, "t")
+
+    def broken(folder):
+        spark.range(9).write.parquet(f"{folder}/t")
+        raise RuntimeError("stopped midway")
+
+    with pytest.raises(RuntimeError):
+        publish(spark, scratch, broken)
+    assert current_version(spark, scratch) == first
+    publish(spark, scratch, lambda folder: spark.range(3).write.parquet(f"{folder}/t"))
+    assert (before.count(), read_published(spark, scratch, "t").count()) == (2, 3)
+
+
+def test_repaired_text_replaces_earlier_output(spark, scratch):
+    for n in (1, 2):
+        base = os.path.join(scratch, f"in{n}")
+        lines_of(spark, {"a": "\n".join(f'"{i}","x"' for i in range(n))}).write.parquet(f"{base}/outlet_lines.parquet")
+        assert exports.repair_outlet_export(spark, base, os.path.join(scratch, "out")).count() == n
+        assert spark.read.text(f"{current_version(spark, os.path.join(scratch, 'out'))}/text").count() == n
+
+
+def test_folder_of_exports_is_checked(spark, scratch):
+    with open(os.path.join(scratch, "a b.csv"), "w") as f:
+        f.write('"S.NO","NAME"\n"1","x"\n"2"\n')
+    assert [tuple(r)[1:] for r in exports.check_export_folder(spark, scratch).collect()] == [(2, 2, 1, 0)]
+
+
+def test_stretches_without_a_record_start_are_not_collected(spark):
+    lines = lines_of(spark, {"a": '"1","x"\ny\n"2","' + "\n".join(["no start"] * 200)})
+    tagged = repair.tag_lines(lines)
+    assert [(r.record_no, r.record) for r in repair.stitch_records(tagged, max_chars=100).collect()] == [(1, '"1","x" y')]
+    assert [tuple(r)[:3] for r in repair.oversized_records(tagged, max_chars=100).collect()] == [("a", 2, 200)]
+
+
+def test_long_filters_are_exported(spark, scratch):
+    name = "Łong % name: " * 30
+    spark.createDataFrame([(1, "x", name, "Bihar", None, None, None, None, None)],
+                          "row_id long, name string, district string, state string, bank string, s_no string, location string, "
+                          "address string, pincode string").write.parquet(f"{scratch}/outlets.parquet")
+    rows = [(1, 1, None, name.strip(), None), (2, 1, "Bihar", name.strip(), None)]
+    spark.createDataFrame(rows, "request_id long, session_id long, state string, district string, bank string").write.parquet(
+        f"{scratch}/search_requests.parquet")
+    assert [r.n_rows for r in search.search_request_exports(spark, scratch).collect()] == [1, 1]
+    search.faceted_search_export(spark, scratch, district=name.strip(), out_dir=f"{scratch}/out")
+    assert len(os.path.basename(spark.read.parquet(f"{scratch}/out/report").first().folder)) < 60

@@ -44,3 +44,36 @@ def test_add(spark):
     assert listings.add_listings(updated.drop("file"), delivered).count() == 7
     assert listings.add_listings(known.limit(0), delivered.limit(0)).count() == 0
     assert {r.row_id for r in listings.add_listings(known.limit(0), delivered).collect()} == set(range(1, 7))
+
+
+def place(state, district, bank="Hill Bank", name="x"):
+    return (None, name, None, None, district, state, bank, None)
+
+
+def test_places_get_one_spelling_and_missing_states(spark):
+    rows = directory(spark, [
+        (5, place("NORTH  state", "Sonpur")), (2, place("North State", "SONPUR", "hill  BANK")), (3, place(None, "sonpur")), (4, place("", "Ara", None)),
+        (6, place("South", "Ara")), (7, place("South", "Gaya")), (8, place("North State", "gaya")), (9, place(None, "Gaya")), (10, place(None, "")),
+        (11, place("South", "")), (12, place(None, None))])
+    done = listings.unify_places(rows)
+    want = {5: ("North State", "SONPUR", "hill  BANK", False), 2: ("North State", "SONPUR", "hill  BANK", False),
+            3: ("North State", "SONPUR", "hill  BANK", True), 4: ("South", "Ara", None, True), 6: ("South", "Ara", "hill  BANK", False),
+            7: ("South", "Gaya", "hill  BANK", False), 8: ("North State", "Gaya", "hill  BANK", False), 9: (None, "Gaya", "hill  BANK", False),
+            10: (None, "", "hill  BANK", False), 11: ("South", "", "hill  BANK", False), 12: (None, None, "hill  BANK", False)}
+    assert {r.row_id: (r.state, r.district, r.bank, r.state_filled) for r in done.collect()} == want
+    again = listings.unify_places(done.drop("state_filled"))
+    assert {r.row_id: (r.state, r.district, r.bank) for r in again.collect()} == {k: v[:3] for k, v in want.items()}
+    assert not any(r.state_filled for r in again.collect())
+
+
+def test_refreshing_twice_changes_nothing(spark):
+    known = directory(spark, [(3, place("North", "Sonpur", name="Alpha")), (1, place("NORTH", "sonpur", name="alpha")), (4, place(None, "Ara", name="Beta"))])
+    delivered = spark.createDataFrame(
+        [("f", 2, "Gamma", "Ara", "south"), ("f", 1, "BETA", "ARA", None), ("e", 7, "gamma", "ara", "SOUTH"), ("f", 3, "Alpha", "SONPUR", None)],
+        "file string, record_no long, name string, district string, state string").selectExpr(
+        "*", *(f"CAST(NULL AS STRING) AS {c}" for c in ("location", "address", "bank", "pincode")))
+    done = listings.refresh_listings(known, delivered)
+    assert done.columns == known.columns
+    rows = sorted((r.row_id, r.name, r.district, r.state, r.bank) for r in done.collect())
+    assert rows == [(1, "alpha", "sonpur", "NORTH", "Hill Bank"), (4, "Beta", "Ara", "SOUTH", "Hill Bank"), (5, "gamma", "Ara", "SOUTH", None)]
+    assert sorted(map(tuple, listings.refresh_listings(done, delivered).collect()), key=repr) == sorted(map(tuple, done.collect()), key=repr)

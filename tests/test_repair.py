@@ -101,6 +101,14 @@ def test_repair_and_load_maps_columns_by_header(spark):
                        '"1","North Pradesh","Sonpur","M/S A","Ring', '  Road","Hill Bank"', 'Page 1 of 2',
                        '"SNo","Region / State","District Name","Dealer","Address","Bank"',
                        '"2"," Sonpur ","NA","M/S B","x","River Bank"']}
-    got = sorted(tuple(r)[1:] for r in exports.repair_and_load(_lines(spark, files)).collect())
+    loaded, rejects = exports.repair_and_load(_lines(spark, files))
+    assert rejects.count() == 0
+    got = sorted(tuple(r)[1:] for r in loaded.collect())
     assert got == [("1", "M/S A", None, "Ring Road", "Sonpur", "North Pradesh", "Hill Bank", None),
                    ("2", "M/S B", None, "x", None, "Sonpur", "River Bank", None)]
+
+
+def test_empty_fields_keep_their_place(spark):
+    rows = [(",,a,\"b,\"\"c\"\"\",",), ("",), ("\"\",x",)]
+    got = [r.f for r in spark.createDataFrame(rows, "r string").select(repair.split_csv_row(F.col("r")).alias("f")).collect()]
+    assert got == [["", "", "a", 'b,"c"', ""], [""], ["", "x"]]

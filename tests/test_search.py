@@ -1,8 +1,10 @@
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from dirsift.functions.text import is_valid_regex
 from dirsift.operators import search
 from tests.fixtures import DIRECTORY_ROWS, directory
 
@@ -113,3 +115,31 @@ def test_cascade_equals_brute_force_on_generated_requests(spark):
         want = _brute(DIRECTORY_ROWS, {"state": s, "district": dd, "bank": b})
         assert want is not None
         assert (out[rid].ids or []) == want, (s, dd, b)
+
+
+def test_indexed_expressions_find_what_trying_all_finds(spark):
+    rng = random.Random(5)
+    atoms = ["nor", "pur", "a", "b", ".", "\\d", "\\.", "[ab]", "[^x-z]", "(ab|pur)", "(?:nor)", "(n(o|p)r)", "(?=a)", "\\x61", "^", "$", " "]
+    made = {"".join(rng.choice(atoms) + rng.choice(["", "", "", "*", "+", "?", "{2}", "{0,1}", "+?", "|"]) for _ in range(rng.randrange(1, 6)))
+            for _ in range(400)} | {"garh|ganj", "^nor", "pur$", "ra.*ur", "x|", "sonpur", "a]", "a}b"}
+    patterns = spark.createDataFrame([(p,) for p in made], "pattern string").where(is_valid_regex("pattern")).cache()
+    values = spark.createDataFrame([("".join(rng.choice(["nor", "pur", "ab", "a", "b", "3", ".", " ", "garh", "x"]) for _ in range(rng.randrange(6))),)
+                                    for _ in range(150)], "value string").distinct()
+    got = sorted(map(tuple, search.pattern_matches(patterns, values).collect()))
+    assert got == sorted(map(tuple, search.regex_matches(patterns, values).collect()))
+    indexed = patterns.where(search.required_runs(F.col("pattern")).isNotNull())
+    assert indexed.count() > 50
+
+
+def test_required_runs(spark):
+    want = {"garh|ganj": ["garh", "ganj"], "^nor": ["nor"], "ra.*ur": ["ur"], "colou?r": ["colo"], "(a|b)+cd{2}ef": ["ef"], "x|": None, ".*": None,
+            "(?i)abc": None, "\\x61bc": None, "a[b|c]dd|ee": ["dd", "ee"], "plain text": ["plain text"], "ab+c": ["ab"]}
+    rows = spark.createDataFrame([(p,) for p in want], "pattern string").select("pattern", search.required_runs(F.col("pattern")).alias("runs"))
+    assert {r.pattern: r.runs for r in rows.collect()} == want
+
+
+def test_shared_beginnings_give_no_hot_key(spark):
+    names = [f"new{c}{d}x" for c in "abcdefghij" for d in "abcdefghij"]
+    texts = spark.createDataFrame([(i, f"in new{n[3:]} or newest") for i, n in enumerate(names)], "id long, value string")
+    hits = search.substring_hits(spark.createDataFrame([(n,) for n in [*names, "newzz", "w"]], "pattern string"), texts, "id")
+    assert sorted(map(tuple, hits.collect())) == sorted([(n, i) for i, n in enumerate(names)] + [("w", i) for i in range(100)])
