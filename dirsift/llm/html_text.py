@@ -33,10 +33,10 @@ ASIDE = set("nav footer aside form head button select menu dialog".split())
 NAMES = re.compile(r"""(?<!\S)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Classes, ids and roles of menus, notices, adverts, comments and the like.
 MARKED = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
-             "masthead menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social "
+             "masthead menu nav navbar navigation newsletter notice popup promo promoted related respond share sharing sidebar social "
              "sponsored subscribe toolbar widget".split())
 #: Words that such names are joined with; "has-sidebar" or "no-comments" name a layout instead.
-JOINED = set("area bar body box buttons items links list main posts site slot top unit".split())
+JOINED = set("area bar body box buttons items links list main posts reader site slot top unit user".split())
 #: Elements that can hold a whole article.
 HOLDERS = set("article main section div td".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
@@ -104,14 +104,18 @@ def read_page(html: str) -> Page:
             continue
         if tag not in INLINE:
             close_line()
+            closed = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] in ("p", "li", "ul", "ol")), None)
+            if closed is not None and (open_[closed][0] == "p" or open_[closed][0] == tag == "li"):
+                hidden -= sum(out for _, _, _, out in open_[closed:])
+                del open_[closed:]  # a new block ends a paragraph, a new item the one before
         if tag in VOID:
             continue
         if tag not in INLINE:
             block = tag
-        if tag in ("p", "li", "html", "body"):
+        marked = is_marked(token["attrs"])
+        if tag in ("html", "body") or tag in ("p", "li") and not marked:
             continue
         number += 1
-        marked = is_marked(token["attrs"])
         if tag in ("article", "main"):
             articles[number] = tag
             if not marked:

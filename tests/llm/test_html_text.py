@@ -50,3 +50,11 @@ def test_asides_longer_than_the_article_stay_out():
     aside = f'<div class="site-footer">{LONG * 2}</div><aside>{LONG * 2}</aside>'
     assert main_text(f"<body><div><h1>Title</h1><p>{LONG}</p></div><form><p>{LONG[:70]}</p></form>{aside}</body>") == f"Title\n{LONG.strip()}"
     assert main_text(f'<body><div class="ad">{LONG}</div><article><p>Brief.</p></article>{aside}</body>') == "Brief."
+
+
+def test_marked_paragraphs_and_items_stay_out():
+    text = f"<h1>Title</h1><p>{LONG}</p>"
+    for beside in ('<p class="ad">Buy now!</p>', '<p class="ad">Buy now!', '<p class="cookie-notice">We use cookies</p>', '<ul><li class="comment">So true</ul>',
+                   '<div class="user-comments"><p>So true</p></div>', '<div id="respond">Leave a reply</div>', '<ul><li class="ad">Buy<li>Kept</li></ul>'):
+        kept = "Kept\n" if "Kept" in beside else ""
+        assert main_text(f"<body><article>{text}{beside}<p>{LONG}</p></article></body>") == f"Title\n{LONG.strip()}\n{kept}{LONG.strip()}"
