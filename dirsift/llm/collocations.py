@@ -4,9 +4,12 @@
    own list of words, with the counts of these.
 2. Words that are frequent enough get a number for the whole corpus, and every
    block is translated by a join with its own words.  No task holds the vocabulary.
-3. The n-grams of a block go into counting quotient filters, one for each range
+3. The word pairs of a block go into counting quotient filters, one for each range
    of keys.  Filters of one range are merged across blocks.
-4. Phrases are scored by equi-joins of their parts with the counts.
+4. Longer phrases are counted in the same way where all their pairs are frequent.
+   Tasks know this from a bit set of fixed size; pairs that share a bit by
+   chance cost space, not correctness.
+5. Phrases are scored by equi-joins of their parts with the counts.
 
 Only words and phrases that reach the minimum count are joined: the parts of a
 frequent phrase are at least as frequent as the phrase.
@@ -33,6 +36,8 @@ BREAK = b"\xff"
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else 255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 #: Language of texts without one.
 UNKNOWN = "und"
+#: The bit set of frequent pairs has 2 to the power of this many bits, 8 MB.
+PAIR_BITS = 26
 
 
 def _number_blocks(words: int):
@@ -73,21 +78,47 @@ def _number_blocks(words: int):
     return run
 
 
-def _filter_blocks(longest: int, layout: qf.Layout):
-    """Count the n-grams of two to ``longest`` words of every block."""
+def _translate_blocks(batches):
+    """Replace the words of each block by their numbers in the corpus, or zero for rare ones."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            sequence = np.frombuffer(batch.column("sequence")[row].as_py(), np.int32)
+            ids = np.zeros(int(sequence.max(initial=0)) + 1, np.int64)
+            ids[batch.column("places")[row].values.to_numpy()] = batch.column("ids")[row].values.to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array([ids[sequence].astype(np.uint32).tobytes()], pa.binary())], ["numbers"])
+
+
+def _pair_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The place of each word pair in a bit set."""
+    mixed = ((first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - PAIR_BITS)
+
+
+def _mark_pairs(batches):
+    """Eight-bit parts of the bit set of some word pairs."""
+    for batch in batches:
+        pairs = batch.column("ids").flatten().to_numpy().reshape(-1, 2)
+        bits = _pair_bits(*pairs.T)
+        yield pa.RecordBatch.from_arrays([pa.array((bits >> np.uint64(3)).astype(np.int64)),
+                                          pa.array((1 << (bits & np.uint64(7)).astype(np.int32)).astype(np.int32))], ["place", "bits"])
+
+
+def _filter_blocks(sizes: range, layout: qf.Layout, known=None):
+    """Count the n-grams of the given sizes in every block; with ``known``, those whose pairs are in this bit set."""
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                sequence = np.frombuffer(row["sequence"], np.int32)
-                ids = np.zeros(int(sequence.max(initial=0)) + 1, np.int64)
-                ids[np.array(row["places"], np.int64)] = row["ids"]
-                words = ids[sequence]
-                left, right = map(np.concatenate, zip(*(qf.pack_ngrams(words, n, layout) for n in range(2, longest + 1)), strict=True))
-                made = qf.build_filters(*qf.summed(left, right), layout)
-                if made:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(list(made), pa.int32()), *(pa.array(list(part), pa.binary()) for part in zip(*made.values(), strict=True))],
-                        ["range", *qf.Filter._fields])
+            for numbers in batch.column("numbers"):
+                words = np.frombuffer(numbers.as_py(), np.uint32).astype(np.int64)
+                pairs = None
+                if known is not None:
+                    bits = _pair_bits(words[:-1], words[1:])
+                    pairs = (known.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                for n in sizes:
+                    made = qf.build_filters(*qf.summed(*qf.pack_ngrams(words, n, layout, pairs)), layout)
+                    if made:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(list(made), pa.int32()), *(pa.array(list(part), pa.binary()) for part in zip(*made.values(), strict=True))],
+                            ["range", *qf.Filter._fields])
     return run
 
 
@@ -119,7 +150,7 @@ def _merge_ranges(layout: qf.Layout, least: int, held: int = 64):
 
 
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30, longest: int = 4,
-                  block_words: int = 1 << 20) -> tuple[DataFrame, DataFrame, DataFrame]:
+                  block_words: int = 1 << 21) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Words and phrases that occur ``least`` times or more in their language.
 
     Returns ``words`` (id, lang, word, n), ``phrases`` (ids, n; two to ``longest``
@@ -138,11 +169,19 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     ids = (own.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
            .agg(F.collect_list(F.struct("place", "id")).alias("ids")))  # no more than the words of one block
-    translated = blocks.select("block", "sequence").join(ids, "block").select(
-        "sequence", F.col("ids.place").alias("places"), F.col("ids.id").alias("ids"))
-    filters = translated.mapInArrow(_filter_blocks(longest, layout), "range int, " + ", ".join(f"{part} binary" for part in qf.Filter._fields))
-    phrases = materialize(filters.repartition("range").sortWithinPartitions("range")
-                          .mapInArrow(_merge_ranges(layout, least), "ids array<long>, n long"), "phrases")
+    translated = materialize(blocks.select("block", "sequence").join(ids, "block").select(
+        "sequence", F.col("ids.place").alias("places"), F.col("ids.id").alias("ids")).mapInArrow(_translate_blocks, "numbers binary"), "numbers")
+
+    def counted_ngrams(sizes: range, known=None) -> DataFrame:
+        filters = translated.mapInArrow(_filter_blocks(sizes, layout, known), "range int, " + ", ".join(f"{part} binary" for part in qf.Filter._fields))
+        merged = filters.repartition("range").sortWithinPartitions("range").mapInArrow(_merge_ranges(layout, least), "ids array<long>, n long")
+        return materialize(merged, "phrases")
+
+    phrases = counted_ngrams(range(2, 3))
+    marked = phrases.select("ids").mapInArrow(_mark_pairs, "place long, bits int").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    known = np.zeros(1 << (PAIR_BITS - 3), np.uint8)  # no more rows than this has bytes
+    known[marked.column("place").to_numpy()] = marked.column("bits").to_numpy()
+    phrases = phrases.unionByName(counted_ngrams(range(3, longest + 1), docs.sparkSession.sparkContext.broadcast(known)))
     return words, phrases, counted.groupBy("lang").agg(F.sum("n").alias("n"))
 
 

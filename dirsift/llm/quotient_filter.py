@@ -74,13 +74,16 @@ def restore(left: np.ndarray, right: np.ndarray, half: int) -> tuple[np.ndarray,
     return left, right
 
 
-def pack_ngrams(words: np.ndarray, n: int, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    """Permuted keys of all runs of ``n`` words without a zero; words are numbered from 1."""
+def pack_ngrams(words: np.ndarray, n: int, layout: Layout, pairs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Permuted keys of all runs of ``n`` words without a zero; words are numbered from 1.
+
+    ``pairs`` says for each word whether it may stand together with the next one.
+    """
     size = len(words) - n + 1
     if size <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     parts = [words[i:i + size] for i in range(n)]
-    whole = np.logical_and.reduce([p > 0 for p in parts])
+    whole = np.logical_and.reduce([p > 0 for p in parts] + ([pairs[i:i + size] for i in range(n - 1)] if pairs is not None else []))
     parts = [p[whole].astype(np.uint64) for p in parts] + [np.zeros(int(whole.sum()), np.uint64)] * (LONGEST - n)
     shift = np.uint64(layout.word)
     return permute((parts[0] << shift) | parts[1], (parts[2] << shift) | parts[3], layout.half)
