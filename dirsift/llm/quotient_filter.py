@@ -43,7 +43,7 @@ class Layout(NamedTuple):
         return -(-(2 * self.half - self.range - self.quotient) // 8)
 
 
-def layout_for(words: int, keys: int, per_range: int = 1 << 22) -> Layout:
+def layout_for(words: int, keys: int, per_range: int = 1 << 21) -> Layout:
     """A layout for word numbers up to ``words`` and about ``keys`` keys in all, in ranges of ``per_range`` or fewer."""
     word = max(8, int(words).bit_length())
     if word > 32:
