@@ -17,8 +17,8 @@ from dirsift.operators.windows import blocked_position
 LOG_COLUMNS = ("session_id", "question_id", "entry_no", "kind", "text", "preview")
 
 
-def chat_log(answers: DataFrame) -> DataFrame:
-    """Expand answers into log entries in one pass with ``inline``."""
+def chat_log(answers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Expand answers into log entries in one pass with ``inline``; columns in ``keep`` go along."""
     no_preview = F.lit(None).cast(PREVIEW_TYPE)
     entries = F.array(
         F.struct(F.lit(0).alias("entry_no"), F.lit("user").alias("kind"), F.col("text").alias("text"),
@@ -28,7 +28,8 @@ def chat_log(answers: DataFrame) -> DataFrame:
         F.struct(F.lit(2).alias("entry_no"), F.lit("bot_df").alias("kind"),
                  F.lit(None).cast("string").alias("text"), F.col("preview").cast(PREVIEW_TYPE).alias("preview")))
     kept = F.filter(entries, lambda e: (e["entry_no"] < 2) | F.coalesce(F.col("n_matches") > 0, F.lit(False)))
-    return answers.select("session_id", "question_id", F.inline(kept)).select(*LOG_COLUMNS)
+    return answers.select("session_id", "question_id", *[F.col(c).alias(f"_{c}") for c in keep], F.inline(kept)).select(
+        *LOG_COLUMNS, *[F.col(f"_{c}").alias(c) for c in keep])
 
 
 def history_after_clear(log: DataFrame, clears: DataFrame) -> DataFrame:
@@ -36,11 +37,27 @@ def history_after_clear(log: DataFrame, clears: DataFrame) -> DataFrame:
     latest = clears.groupBy("session_id").agg(F.max("clear_id").alias("_last_clear"))
     return (log.join(latest, "session_id", "left")
             .where(F.col("_last_clear").isNull() | (F.col("question_id") > F.col("_last_clear")))
-            .select(*LOG_COLUMNS))
+            .select(*log.columns))
 
 
 def newest_first(visible: DataFrame, block_width: int = 1 << 16) -> DataFrame:
     """Number each session's entries from 1, newest question first, preview before reply before question."""
     ranked = blocked_position(visible, ["session_id"], "question_id", "position",
                               tie_cols=("entry_no",), descending=True, block_width=block_width)
-    return ranked.select("session_id", "position", "question_id", "entry_no", "kind", "text", "preview")
+    return ranked.select("session_id", "position", *[c for c in visible.columns if c != "session_id"])
+
+
+def visible_history(answers: DataFrame, clears: DataFrame) -> DataFrame:
+    """The newest-first view of answered questions.
+
+    Entries are numbered without their previews.  A preview depends on the
+    searched district and state alone, so each is joined once per such pair, at the end.
+    """
+    pair = ("district", "state")
+    previews = (answers.where("n_matches > 0").select(*[F.col(c).alias(f"_{c}") for c in pair], F.col("preview").alias("_preview"))
+                .dropDuplicates([f"_{c}" for c in pair]))
+    light = answers.withColumn("preview", F.lit(None).cast(PREVIEW_TYPE))
+    view = newest_first(history_after_clear(chat_log(light, pair), clears))
+    same = (F.col("kind") == "bot_df") & F.col("district").eqNullSafe(F.col("_district")) & F.col("state").eqNullSafe(F.col("_state"))
+    return (view.join(previews, same, "left").withColumn("preview", F.col("_preview"))
+            .drop(*pair, "_preview", *[f"_{c}" for c in pair]))

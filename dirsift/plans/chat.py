@@ -82,7 +82,6 @@ def history_after_clear(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visible_chat_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every session's visible history, newest first, stored in session order so that one session is read from few files."""
-    log = history.chat_log(materialize(answers_table(spark, base_dir), "answers"))
-    visible = history.history_after_clear(log, read_table(spark, base_dir, "chat_clears"))
-    view = history.newest_first(visible).repartitionByRange("session_id", "position").sortWithinPartitions("session_id", "position")
+    view = history.visible_history(materialize(answers_table(spark, base_dir), "answers"), read_table(spark, base_dir, "chat_clears"))
+    view = view.repartitionByRange("session_id", "position").sortWithinPartitions("session_id", "position")
     return store_table(view, spark, "visible_chat_history", "history")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dirsift.operators import profile
-from dirsift.plans.common import cleaned_directory
+from dirsift.plans.common import cleaned_directory, store_table
 from dirsift.session import materialize, run_dir
 from dirsift.streaming import jobs
 from dirsift.streaming.sink import CommittedBatchSink
@@ -76,7 +76,7 @@ def visible_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     events = history_events(table_stream(spark, base_dir, "chat_questions"),
                             table_stream(spark, base_dir, "chat_clears"))
     jobs.history_stream(events, directory, dictionary, out, f"{out}/checkpoint")
-    return jobs.read_history_view(spark, out)
+    return store_table(jobs.read_history_view(spark, out), spark, "visible_history_stream", "view")
 
 
 def repair_export_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -90,16 +90,25 @@ def search_stream(requests: DataFrame, directory: DataFrame, out_dir: str, check
     return _run(requests.dropDuplicates(["request_id"]), handle, checkpoint, trigger_once)
 
 
+def _history_sink(out_dir: str) -> CommittedBatchSink:
+    return CommittedBatchSink(out_dir, divided={"log": "bucket", "clears": "bucket"})
+
+
+def _session_bucket():
+    """The folder of a session's entries and clears; one session is read from one of 64."""
+    return F.pmod(F.xxhash64("session_id"), F.lit(64)).cast("int").alias("bucket")
+
+
 def history_stream(events: DataFrame, directory: DataFrame, dictionary: DataFrame, out_dir: str,
                    checkpoint: str, trigger_once: bool = True):
     """Keep the visible chat history current from one stream of questions and clears.
 
-    ``events`` has kind ('question' or 'clear'), id, session_id, text.  Each
-    batch appends new log entries and clears, then rewrites the view of the
-    sessions it touched (stored with the batch id; readers keep each
-    session's latest version).
+    ``events`` has kind ('question' or 'clear'), id, session_id, text.  A batch
+    appends its log entries and clears and reads nothing of earlier ones, so
+    its work does not grow with the history.  :func:`read_history_view` shows
+    what the sessions see.
     """
-    sink, index = CommittedBatchSink(out_dir), search.directory_index(directory)
+    sink, index = _history_sink(out_dir), search.directory_index(directory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _committed_before(sink, batch, batch_id):
@@ -109,27 +118,23 @@ def history_stream(events: DataFrame, directory: DataFrame, dictionary: DataFram
             F.col("id").alias("question_id"), "session_id", "text")
         clears = batch.where(F.col("kind") == "clear").select(F.col("id").alias("clear_id"), "session_id")
         answered = ans.answer_questions(distinct_questions(qs), directory, dictionary, index=index)
-        log_new = _stage(history.chat_log(answered), f"{out_dir}/_staging/log-{batch_id}")
-        touched = batch.select("session_id").distinct()
-        log_all = sink.read(batch.sparkSession, "log", LOG_SCHEMA, before=batch_id).unionByName(log_new)
-        clears_all = sink.read(batch.sparkSession, "clears", "clear_id bigint, session_id bigint",
-                               before=batch_id).unionByName(clears)
-        view = history.newest_first(history.history_after_clear(
-            log_all.join(touched, "session_id", "left_semi"), clears_all.join(touched, "session_id", "left_semi")))
-        sessions = touched.withColumn("has_view", F.lit(True))
-        sink.write_batch(batch_id, {"log": log_new, "clears": clears, "view": view, "view_sessions": sessions})
+        sink.write_batch(batch_id, {"log": history.chat_log(answered).select("*", _session_bucket()),
+                                    "clears": clears.select("*", _session_bucket())})
 
     return _run(events.dropDuplicates(["kind", "id"]), handle, checkpoint, trigger_once)
 
 
-def read_history_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current view: for every session, the rows of its latest committed version."""
-    sink = CommittedBatchSink(out_dir)
-    view = sink.read(spark, "view", "session_id bigint, position bigint, question_id bigint, entry_no int, "
-                     "kind string, text string, preview " + ans.PREVIEW_TYPE, keep_batch=True)
-    versions = sink.read(spark, "view_sessions", "session_id bigint, has_view boolean", keep_batch=True)
-    latest = versions.groupBy("session_id").agg(F.max("batch").alias("batch"))
-    return view.join(latest, ["session_id", "batch"], "left_semi").drop("batch")
+def read_history_view(spark: SparkSession, out_dir: str, sessions: list[int] | None = None) -> DataFrame:
+    """What every session sees of its history now, newest first; for some ``sessions``, only their folders are read."""
+    sink = _history_sink(out_dir)
+    log = sink.read(spark, "log", LOG_SCHEMA + ", bucket int")
+    clears = sink.read(spark, "clears", "clear_id bigint, session_id bigint, bucket int")
+    if sessions is not None:
+        asked = spark.createDataFrame([(s,) for s in sessions], "session_id long")
+        buckets = [r["bucket"] for r in asked.select(_session_bucket()).distinct().collect()]
+        log, clears = (df.where(F.col("bucket").isin(buckets)).join(F.broadcast(asked), "session_id", "left_semi")  # as long as the caller's list
+                       for df in (log, clears))
+    return history.newest_first(history.history_after_clear(log.drop("bucket"), clears))
 
 
 def repair_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True,
@@ -142,7 +147,7 @@ def repair_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once:
     once it is followed by a start line; the open tails are read with
     :func:`read_repaired` when the stream has been consumed.
     """
-    sink = CommittedBatchSink(out_dir)
+    sink = CommittedBatchSink(out_dir, latest=("open", "bases"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -99,6 +99,32 @@ def test_committed_sink_ignores_uncommitted_attempts(spark, scratch):
     assert sorted(r.x for r in sink.read(spark, "t").collect()) == [1, 1, 2]
 
 
+def test_merged_batches_read_the_same_from_few_files(spark, scratch):
+    sink = CommittedBatchSink(os.path.join(scratch, "sink"), divided={"t": "b"}, latest=("last",), merge_after=4)
+    for batch in range(10):
+        rows = spark.createDataFrame([(batch, batch % 2)], "x long, b int").coalesce(1)
+        sink.write_batch(batch, {"t": rows, "last": rows})
+        assert sorted(r.x for r in sink.read(spark, "t").collect()) == list(range(batch + 1))
+        assert sink.last_committed(spark) == batch and sink.holds(spark, 0) and not sink.holds(spark, batch + 1)
+    sink.write_batch(3, {"t": rows, "last": rows})  # a replay of a merged batch
+    assert sorted(r.x for r in sink.read(spark, "t", before=9).collect()) == list(range(9))
+    assert sink.read(spark, "last", keep_batch=True).where("batch < 7").count() == 0
+    assert len(sink.read(spark, "t").inputFiles()) == 6  # two merged ones, two since, and the markers of these
+
+
+def test_one_session_is_read_from_its_own_folders(spark, scratch):
+    directory = fixtures.directory(spark).cache()
+    dic = profile.term_dictionary(directory).cache()
+    events = spark.createDataFrame([("question", i, i % 20, "find Pune") for i in range(60)] + [("clear", 100, 3, None)],
+                                   "kind string, id long, session_id long, text string")
+    src, out = (os.path.join(scratch, x) for x in ("in", "out"))
+    _drop(spark, events, src, [events.where("id < 30"), events.where("id >= 30")])
+    jobs.history_stream(_stream(spark, src, events.schema), directory, dic, out, os.path.join(scratch, "ck"))
+    whole, part = jobs.read_history_view(spark, out), jobs.read_history_view(spark, out, sessions=[3, 5])
+    assert _rows(part) == _rows(whole.where("session_id IN (3, 5)")) and part.count() == 9
+    assert whole.select("session_id").distinct().count() == 19
+
+
 def test_repair_stream_equals_batch(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     lines = spark.read.parquet(f"{base}/outlet_lines.parquet")
