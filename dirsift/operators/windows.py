@@ -73,3 +73,20 @@ def stored_position(stored: DataFrame, out_col: str = "position") -> DataFrame:
     return (rows.join(F.broadcast(offsets), "_file")  # one row per file
             .withColumn(out_col, F.col("_off") + F.col("_at") + 1)
             .drop("_file", "_at", "_off"))
+
+
+def next_later(events: DataFrame, group: str, time: str, target, out_col: str, block_seconds: int = 86400) -> DataFrame:
+    """Add ``out_col``: the least non-null ``target`` among the rows of the same group that are strictly later.
+
+    ``target`` begins with the time, so that the least is the next one.  Windows
+    run inside blocks of time; later blocks add their first target only, so a
+    group that holds a large share of all rows is spread over many tasks.
+    """
+    at = F.unix_micros(time)
+    tagged = events.withColumn("_at", at).withColumn("_target", target).withColumn("_blk", F.floor(at / F.lit(block_seconds * 1_000_000)))
+    firsts = tagged.groupBy(group, "_blk").agg(F.min("_target").alias("_first"))
+    after = Window.partitionBy(group).orderBy(F.desc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(group, "_blk").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    return (tagged.join(firsts.select(group, "_blk", F.min("_first").over(after).alias("_later")), [group, "_blk"])
+            .withColumn(out_col, F.coalesce(F.min("_target").over(inner), "_later"))
+            .drop("_at", "_target", "_blk", "_later"))

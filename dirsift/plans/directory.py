@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dirsift.operators import listings, profile
+from dirsift.operators.similarity import similar_pairs
 from dirsift.plans.common import cleaned_directory, store_table
 from dirsift.plans.exports import load_office_exports
 from dirsift.session import run_dir
@@ -48,6 +49,12 @@ def refresh_directory(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{publish(spark, root, lambda folder: refreshed.write.parquet(f'{folder}/outlets'))}/outlets")
 
 
+def similar_outlets(spark: SparkSession, base_dir: str, threshold: float = 0.75) -> DataFrame:
+    """Pairs of outlets that are probably one outlet listed with small differences, for a person to check."""
+    columns = [c for c in listings.SAME_LISTING if c != "bank"]
+    return similar_pairs(merge_repeated_outlets(spark, base_dir), columns, threshold)
+
+
 def overview_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outlets, and exact distinct states, districts and banks."""
     return profile.overview_metrics(cleaned_directory(spark, base_dir))
