@@ -135,7 +135,8 @@ def _merge_ranges(layout: qf.Layout, least: int, held: int = 64):
     def run(batches):
         now, filters = None, []
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1).to_pylist()[0]
                 number = row.pop("range")
                 if number != now and filters:
                     yield found(now, filters)
@@ -162,19 +163,20 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                                           "block long, langs array<string>, words array<string>, counts array<long>, sequence binary"), "blocks")
     own = blocks.select("block", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "w")).select(
         "block", (F.col("place") + 1).alias("place"), F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    counted = materialize(own.groupBy("lang", "word").agg(F.sum("n").alias("n")), "counted")
-    words = materialize(sorted_position(counted.where(F.col("n") >= least), ["lang", "word"], "id"), "words")
+    everywhere = F.sum("n").over(Window.partitionBy("lang", "word"))  # over one row for each block that has the word
+    shared = materialize(own.withColumn("n", everywhere).where(F.col("n") >= least), "shared")
+    words = materialize(sorted_position(shared.select("lang", "word", "n").distinct(), ["lang", "word"], "id"), "words")
     size = words.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    layout = qf.layout_for(size["words"], size["n"] * (longest - 1))
 
-    ids = (own.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
+    ids = (shared.select("block", "place", "lang", "word").join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block")
            .agg(F.collect_list(F.struct("place", "id")).alias("ids")))  # no more than the words of one block
     translated = materialize(blocks.select("block", "sequence").join(ids, "block").select(
         "sequence", F.col("ids.place").alias("places"), F.col("ids.id").alias("ids")).mapInArrow(_translate_blocks, "numbers binary"), "numbers")
 
     def counted_ngrams(sizes: range, known=None) -> DataFrame:
+        layout = qf.layout_for(max(sizes, default=2), size["words"], size["n"])
         filters = translated.mapInArrow(_filter_blocks(sizes, layout, known), "range int, " + ", ".join(f"{part} binary" for part in qf.Filter._fields))
-        merged = filters.repartition("range").sortWithinPartitions("range").mapInArrow(_merge_ranges(layout, least), "ids array<long>, n long")
+        merged = filters.repartition(min(1 << layout.range, 8192), "range").sortWithinPartitions("range").mapInArrow(_merge_ranges(layout, least), "ids array<long>, n long")
         return materialize(merged, "phrases")
 
     phrases = counted_ngrams(range(2, 3))
@@ -182,7 +184,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     known = np.zeros(1 << (PAIR_BITS - 3), np.uint8)  # no more rows than this has bytes
     known[marked.column("place").to_numpy()] = marked.column("bits").to_numpy()
     phrases = phrases.unionByName(counted_ngrams(range(3, longest + 1), docs.sparkSession.sparkContext.broadcast(known)))
-    return words, phrases, counted.groupBy("lang").agg(F.sum("n").alias("n"))
+    return words, phrases, own.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def score_phrases(words: DataFrame, phrases: DataFrame, scale: int = 2_000_000) -> DataFrame:

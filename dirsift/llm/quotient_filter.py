@@ -12,8 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-#: Longest n-gram that is packed.
-LONGEST = 4
 BIG = 255
 
 
@@ -27,15 +25,16 @@ class Filter(NamedTuple):
 
 
 class Layout(NamedTuple):
-    """How keys are cut: bits of a word number, of the range and of the quotient within a range."""
+    """How keys are cut: words of a key (2 or 4), bits of a word number, of the range and of the quotient within a range."""
 
+    words: int
     word: int
     range: int
     quotient: int
 
     @property
     def half(self) -> int:
-        return 2 * self.word
+        return self.words // 2 * self.word
 
     @property
     def width(self) -> int:
@@ -43,13 +42,14 @@ class Layout(NamedTuple):
         return -(-(2 * self.half - self.range - self.quotient) // 8)
 
 
-def layout_for(words: int, keys: int, per_range: int = 1 << 21) -> Layout:
-    """A layout for word numbers up to ``words`` and about ``keys`` keys in all, in ranges of ``per_range`` or fewer."""
-    word = max(8, int(words).bit_length())
+def layout_for(longest: int, numbers: int, keys: int, per_range: int = 1 << 20) -> Layout:
+    """A layout for up to ``longest`` words numbered up to ``numbers``, and about ``keys`` keys in ranges of ``per_range`` or fewer."""
+    words, word = (2 if longest <= 2 else 4), max(8, int(numbers).bit_length())
     if word > 32:
         raise ValueError("more than four billion frequent words")
-    ranges = min(max(0, (int(keys) - 1) // per_range).bit_length(), 24, 2 * word - 4)
-    return Layout(word, ranges, min(12, 2 * word - ranges))
+    half = words // 2 * word
+    ranges = min(max(0, (int(keys) - 1) // per_range).bit_length(), 24, half - 4)
+    return Layout(words, word, ranges, min(12, half - ranges))
 
 
 def _mixed(values: np.ndarray, turn: int, half: int) -> np.ndarray:
@@ -84,7 +84,9 @@ def pack_ngrams(words: np.ndarray, n: int, layout: Layout, pairs: np.ndarray | N
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     parts = [words[i:i + size] for i in range(n)]
     whole = np.logical_and.reduce([p > 0 for p in parts] + ([pairs[i:i + size] for i in range(n - 1)] if pairs is not None else []))
-    parts = [p[whole].astype(np.uint64) for p in parts] + [np.zeros(int(whole.sum()), np.uint64)] * (LONGEST - n)
+    parts = [p[whole].astype(np.uint64) for p in parts] + [np.zeros(int(whole.sum()), np.uint64)] * (layout.words - n)
+    if layout.words == 2:
+        return permute(*parts, layout.half)
     shift = np.uint64(layout.word)
     return permute((parts[0] << shift) | parts[1], (parts[2] << shift) | parts[3], layout.half)
 
@@ -92,6 +94,8 @@ def pack_ngrams(words: np.ndarray, n: int, layout: Layout, pairs: np.ndarray | N
 def unpack_ngrams(left: np.ndarray, right: np.ndarray, layout: Layout) -> np.ndarray:
     """The words of permuted keys, one row each, zero where an n-gram is shorter."""
     left, right = restore(left, right, layout.half)
+    if layout.words == 2:
+        return np.stack([left, right], axis=1).astype(np.int64)
     shift, mask = np.uint64(layout.word), np.uint64((1 << layout.word) - 1)
     return np.stack([left >> shift, left & mask, right >> shift, right & mask], axis=1).astype(np.int64)
 

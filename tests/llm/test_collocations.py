@@ -48,20 +48,21 @@ def test_equals_plain_count(spark, top):
     assert find_collocations(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("longest", [2, 4])
 @pytest.mark.parametrize("word", [8, 14, 16, 17, 31, 32])
-def test_filters_lose_nothing(word):
+def test_filters_lose_nothing(word, longest):
     rng = np.random.default_rng(word)
     words = rng.integers(0, min(40, 1 << word), 5000) * max(1, ((1 << word) - 1) // 40)
     words[:900] = words[0] or 1  # one count of more than 255
-    layout = qf.Layout(word, 3, 5)
-    keys = [np.concatenate(k) for k in zip(*(qf.pack_ngrams(words, n, layout) for n in (2, 3, 4)), strict=True)]
+    layout = qf.Layout(longest, word, 3, 5)
+    keys = [np.concatenate(k) for k in zip(*(qf.pack_ngrams(words, n, layout) for n in range(2, longest + 1)), strict=True)]
     halves = [qf.build_filters(*qf.summed(*(k[part::2] for k in keys)), layout) for part in (0, 1)]
     got = Counter()
     for number in range(8):
         left, right, counts = qf.merge_filters(number, [h[number] for h in halves if number in h], layout)
         got.update(dict(zip(map(tuple, qf.unpack_ngrams(left, right, layout).tolist()), counts.tolist(), strict=True)))
     want = Counter()
-    for n in (2, 3, 4):
+    for n in range(2, longest + 1):
         grams = [tuple(words[i:i + n].tolist()) for i in range(len(words) - n + 1)]
-        want.update(g + (0,) * (4 - n) for g in grams if all(g))
+        want.update(g + (0,) * (longest - n) for g in grams if all(g))
     assert got == want
