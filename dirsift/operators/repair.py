@@ -50,12 +50,15 @@ def oversized_records(tagged: DataFrame, max_chars: int = MAX_RECORD_CHARS) -> D
             .where(F.col("n_chars") > max_chars))
 
 
-def stitch_records(tagged: DataFrame, max_chars: int = MAX_RECORD_CHARS) -> DataFrame:
+def stitch_records(tagged: DataFrame, max_chars: int = MAX_RECORD_CHARS, oversized: DataFrame | None = None) -> DataFrame:
     """One row per (file, record_no): first_line_no, n_lines and the rebuilt record.
 
-    The :func:`oversized_records` are left out before any lines are collected.
+    The :func:`oversized_records` are left out before any lines are collected;
+    callers that have stored them pass them as ``oversized``.
     """
-    tagged = tagged.join(oversized_records(tagged, max_chars).select("file", "record_no"), ["file", "record_no"], "left_anti")
+    if oversized is None:
+        oversized = oversized_records(tagged, max_chars)
+    tagged = tagged.join(oversized.select("file", "record_no"), ["file", "record_no"], "left_anti")
     parts = tagged.select("file", "record_no", F.struct(
         "line_no", F.col("text").alias("first"), lstrip_ws("text").alias("rest")).alias("p"))
     grouped = parts.groupBy("file", "record_no").agg(
