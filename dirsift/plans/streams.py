@@ -79,6 +79,24 @@ def visible_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_table(jobs.read_history_view(spark, out), spark, "visible_history_stream", "view")
 
 
+def usage_events(requests: DataFrame, questions: DataFrame) -> DataFrame:
+    """One stream of searches and questions: channel, id, session_id, at, text, state, district, bank."""
+    searches = requests.select(F.lit("search").alias("channel"), F.col("request_id").alias("id"), "session_id",
+                               F.col("requested_at").alias("at"), F.lit(None).cast("string").alias("text"), "state", "district", "bank")
+    chats = questions.select(F.lit("chat").alias("channel"), F.col("question_id").alias("id"), "session_id", F.col("asked_at").alias("at"),
+                             "text", *[F.lit(None).cast("string").alias(c) for c in ("state", "district", "bank")])
+    return searches.unionByName(chats)
+
+
+def daily_usage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep requests, sessions and fruitless requests per day and channel current from both streams."""
+    out = run_dir(spark, "daily_usage_stream")
+    directory, dictionary = _static(spark, base_dir)
+    events = usage_events(table_stream(spark, base_dir, "search_requests"), table_stream(spark, base_dir, "chat_questions"))
+    jobs.usage_stream(events, directory, dictionary, out, f"{out}/checkpoint")
+    return jobs.read_daily_usage(spark, out)
+
+
 def repair_export_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repair export lines as they land, appending finished records."""
     out = run_dir(spark, "repair_export_stream")

@@ -137,6 +137,58 @@ def read_history_view(spark: SparkSession, out_dir: str, sessions: list[int] | N
     return history.newest_first(history.history_after_clear(log.drop("bucket"), clears))
 
 
+def _usage_sink(out_dir: str) -> CommittedBatchSink:
+    return CommittedBatchSink(out_dir, divided={"sessions": "day"})
+
+
+def usage_stream(events: DataFrame, directory: DataFrame, dictionary: DataFrame, out_dir: str,
+                 checkpoint: str, trigger_once: bool = True):
+    """Keep daily usage figures current from one stream of searches and questions.
+
+    ``events`` has channel ('search' or 'chat'), id, session_id, at, text, state,
+    district, bank.  A batch appends what each session did per day, and new
+    ``figures`` for the days that it touches, however long ago; of earlier
+    batches it reads these days alone.  :func:`read_daily_usage` shows the figures.
+    """
+    sink, index = _usage_sink(out_dir), search.directory_index(directory)
+    day = F.expr("date_from_unix_date(CAST(floor(unix_seconds(at) / 86400) AS int))").alias("day")  # in UTC
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _committed_before(sink, batch, batch_id):
+            return
+        batch = _stage(batch, f"{out_dir}/_staging/usage-{batch_id}")
+        searches = _stage(search.effective_filters(batch.where("channel = 'search'")), f"{out_dir}/_staging/searches-{batch_id}")
+        found = searches.select("id", "tkey").join(search.run_cascade(directory, searches, index=index).triples, "tkey")
+        asked = distinct_questions(batch.where("channel = 'chat'").withColumnRenamed("id", "question_id"))
+        answered = ans.answer_questions(asked.select("question_id", "session_id", "text"), directory, dictionary, index=index)
+        outcomes = found.select(F.lit("search").alias("channel"), "id", "status", "n_matches").unionByName(
+            answered.select(F.lit("chat").alias("channel"), F.col("question_id").alias("id"), "status", "n_matches"))
+        fruitless = F.count_if((F.col("status") == "invalid_pattern") | (F.col("n_matches") == 0))
+        sessions = _stage(batch.select("channel", "id", "session_id", day).join(outcomes, ["channel", "id"])
+                          .groupBy("day", "channel", "session_id").agg(F.count("*").alias("n_requests"), fruitless.alias("n_no_hit")),
+                          f"{out_dir}/_staging/sessions-{batch_id}")
+        days = [r["day"] for r in sessions.select("day").distinct().collect()]
+        earlier = sink.read(spark, "sessions", "day date, channel string, session_id bigint, n_requests bigint, n_no_hit bigint",
+                            before=batch_id).where(F.col("day").isin(days))
+        touched = sessions.select("day", "channel").distinct()
+        figures = (earlier.unionByName(sessions).join(touched, ["day", "channel"], "left_semi").groupBy("day", "channel", "session_id")
+                   .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_no_hit").alias("n_no_hit"))
+                   .groupBy("day", "channel").agg(F.sum("n_requests").alias("n_requests"), F.count("*").alias("n_sessions"),
+                                                  F.sum("n_no_hit").alias("n_no_hit")))
+        sink.write_batch(batch_id, {"sessions": sessions, "figures": figures})
+
+    return _run(events.dropDuplicates(["channel", "id"]), handle, checkpoint, trigger_once)
+
+
+def read_daily_usage(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current figures: per day and channel, those of the last batch that touched them."""
+    figures = _usage_sink(out_dir).read(spark, "figures", "day date, channel string, n_requests bigint, n_sessions bigint, n_no_hit bigint",
+                                        keep_batch=True)
+    last = F.max_by(F.struct("n_requests", "n_sessions", "n_no_hit"), "batch").alias("last")
+    return figures.groupBy("day", "channel").agg(last).select("day", "channel", "last.*")
+
+
 def repair_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True,
                   block_width: int = 1 << 16):
     """Repair a stream of export lines into the ``records`` output of ``out_dir``.

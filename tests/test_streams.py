@@ -125,6 +125,33 @@ def test_one_session_is_read_from_its_own_folders(spark, scratch):
     assert whole.select("session_id").distinct().count() == 19
 
 
+def test_daily_usage_counts_late_and_repeated_events_once(spark, scratch):
+    """Invented events: a late one, repeated deliveries in other batches, and a batch that runs again after a stop."""
+    directory = fixtures.directory(spark).cache()
+    dic = profile.term_dictionary(directory).cache()
+    search_for = lambda i, session, at, state: ("search", i, session, at, None, state, None, None)
+    ask = lambda i, session, at, text: ("chat", i, session, at, text, None, None, None)
+    first = [search_for(1, 5, "2026-10-01 23:59:59", "Bihar"), search_for(2, 5, "2026-10-01 08:00:00", "Nowhere"),
+             search_for(3, 6, "2026-10-02 00:00:00", "(("), ask(1, 5, "2026-10-01 09:00:00", "find Pune"), ask(2, 5, "2026-10-01 09:01:00", "")]
+    second = [search_for(2, 5, "2026-10-01 08:00:00", "Nowhere"), search_for(4, 7, "2026-10-01 07:00:00", "Delhi"),
+              ask(3, 8, "2026-10-02 09:00:00", "where is Agra in Bihar"), ask(4, 8, "2026-10-02 09:00:00", "hello")]
+    names = "channel string, id long, session_id long, at string, text string, state string, district string, bank string"
+    files = [spark.createDataFrame(rows, names).withColumn("at", F.to_timestamp("at")) for rows in (first, second)]
+    src, out, ck = (os.path.join(scratch, x) for x in ("in", "out", "ck"))
+    run = lambda: jobs.usage_stream(_stream(spark, src, files[0].schema), directory, dic, out, ck)
+    _drop(spark, None, f"{src}/a", files[:1])
+    run()
+    assert [(str(r[0]), *r[1:]) for r in _rows(jobs.read_daily_usage(spark, out))] == [
+        ("2026-10-01", "chat", 1, 1, 0), ("2026-10-01", "search", 2, 1, 1), ("2026-10-02", "search", 1, 1, 1)]
+    _drop(spark, None, f"{src}/b", files[1:])
+    run()
+    want = [("2026-10-01", "chat", 1, 1, 0), ("2026-10-01", "search", 3, 2, 1), ("2026-10-02", "chat", 2, 1, 1), ("2026-10-02", "search", 1, 1, 1)]
+    assert [(str(r[0]), *r[1:]) for r in _rows(jobs.read_daily_usage(spark, out))] == want
+    _forget_commits(ck, 1)
+    run()
+    assert [(str(r[0]), *r[1:]) for r in _rows(jobs.read_daily_usage(spark, out))] == want
+
+
 def test_repair_stream_equals_batch(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     lines = spark.read.parquet(f"{base}/outlet_lines.parquet")
