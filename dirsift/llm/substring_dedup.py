@@ -61,13 +61,28 @@ def doubled_windows(units: np.ndarray, starts: np.ndarray, first: int, length: i
     return starts
 
 
-def _repeated_words(length: int, first: int):
+def later_copies(table: pa.Table, row: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """False for the earliest of equal ``windows``, by key and place; ``row`` tells where in the table each stands."""
+    keys, first = table.column("key").to_pylist(), table.column("first").to_pylist()
+    ranked = sorted(range(len(keys)), key=lambda i: (keys[i]["id"] is not None, keys[i]["id"], keys[i]["crc"], first[i]))
+    rank = np.empty(len(ranked), dtype=np.int64)
+    rank[ranked] = np.arange(len(ranked))
+    order = np.argsort(rank[row], kind="stable")
+    later = np.ones(len(windows), dtype=bool)
+    later[order[np.unique(windows[order], return_index=True)[1]]] = False
+    return later
+
+
+def _repeated_words(length: int, first: int, keep_first: bool):
     def repeated(table: pa.Table, n: np.ndarray) -> np.ndarray:
         units = word_hashes(b" ".join(table.column("text").to_pylist()))
         begins = np.cumsum(n + length - 1) - (n + length - 1)
         row = np.repeat(np.arange(len(n)), n)
         starts = begins[row] + np.arange(len(row)) - (np.cumsum(n) - n)[row]
-        return np.isin(starts, doubled_windows(units, starts, first, length), assume_unique=True)
+        flags = np.isin(starts, doubled_windows(units, starts, first, length), assume_unique=True)
+        if keep_first and flags.any():
+            flags[flags] = later_copies(table, row[flags], window_hashes(units, length)[starts[flags]])
+        return flags
     return repeated
 
 
@@ -88,10 +103,11 @@ def _without_spans(batches):
                                           pa.array(kept, pa.binary())], ["rest", "n_words", "n_removed", "kept"])
 
 
-def _cleaned(docs: DataFrame, id_col: str, text_col: str, length: int, others: list[str]) -> DataFrame:
+def _cleaned(docs: DataFrame, id_col: str, text_col: str, length: int, others: list[str],
+             keep_first: bool = False) -> DataFrame:
     first = max(1, -(-length // 4))
     texts = keyed_texts(docs, id_col, text_col, others)
-    spans = repeated_spans(texts, word_hashes, _cut_words, _repeated_words(length, first), length, first)
+    spans = repeated_spans(texts, word_hashes, _cut_words, _repeated_words(length, first, keep_first), length, first, keep_first)
     schema = T.StructType([texts.schema["rest"], T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept", T.BinaryType())])
     return texts.join(spans, "key", "left").mapInArrow(_without_spans, schema)
@@ -112,8 +128,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def strip_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                            length: int = 35) -> DataFrame:
-    """The input with repeated passages taken out of its texts; texts without any stay as they are."""
-    done = _cleaned(docs, id_col, text_col, length, docs.columns)
+                            length: int = 35, keep_first: bool = True) -> DataFrame:
+    """The input with repeated passages taken out of its texts; texts without any stay as they are.
+
+    With ``keep_first`` the earliest copy of a passage (by id, then place) stays,
+    so no text is lost to the corpus; otherwise all copies go.  Null texts stay
+    null.  Rows equal in id and text count as one copy: either all of them keep a passage or none.
+    """
+    done = _cleaned(docs, id_col, text_col, length, docs.columns, keep_first)
     text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("rest")[text_col])
     return done.select(*(text.alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns))

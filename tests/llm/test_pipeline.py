@@ -15,7 +15,7 @@ def test_stages(spark, scratch):
     assert {1, 3, 6} <= got.keys() <= {1, 2, 3, 5, 6}
     assert got[1].decoded == good[0]
     assert all(r.n_tokens == len(r.tokens) for r in got.values())
-    assert got[6].decoded.startswith("fir0 ")  # the passage that it shares with another text is gone
+    assert sum(shared in r.decoded for r in got.values()) == 1  # one copy of a passage stays
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), scratch).columns == docs.columns

@@ -53,9 +53,28 @@ def test_first_copy_stays(spark):
     assert kept == {1: f"x {copy} y", 2: "uv", 3: ""}
 
 
+@pytest.mark.parametrize("crowd", [4000, 2])
+def test_one_copy_of_each_passage_stays(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
+    texts = odd_texts(3)
+    seen, want = set(), {}
+    for i, text in enumerate(texts, 1):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        free = [True] * len(words)
+        for k in range(len(words) - 5):
+            window = tuple(words[k:k + 6])
+            if window in seen:
+                free[k:k + 6] = [False] * 6
+            seen.add(window)
+        want[i] = text if all(free) else " ".join(w for w, f in zip(words, free) if f)
+    got = {r.doc_id: r.text for r in substring_dedup.strip_repeated_passages(documents(spark, texts), length=6).collect()}
+    assert got == want
+    assert sum(t != w for t, w in zip(texts, want.values())) > 5
+
+
 def test_stripped_texts_keep_their_columns(spark):
     docs = documents(spark, ["a b c d  e", "z a b c d y", None])
-    done = substring_dedup.strip_repeated_passages(docs, length=4)
+    done = substring_dedup.strip_repeated_passages(docs, length=4, keep_first=False)
     assert done.columns == docs.columns
     assert {r.doc_id: r.text for r in done.collect()} == {1: "e", 2: "z y", 3: None}
     assert substring_dedup.strip_repeated_passages(docs.limit(0)).count() == 0
