@@ -26,7 +26,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages of 35 words and more that stand elsewhere too out of the texts."""
+    """Take passages of 35 words and more out of every text but the first that has them.
+
+    Null and empty texts stay as they are.
+    """
     return substring_dedup.strip_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
