@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dirsift.functions.text import WS_CLASS, contains_any
+from dirsift.functions.text import contains_any, split_words
 from dirsift.operators.search import substring_hits
 from dirsift.session import materialize
 
@@ -48,7 +48,7 @@ def match_terms_token(questions: DataFrame, dictionary: DataFrame) -> DataFrame:
     dictionary (broadcast by the planner only when its size allows).
     """
     tokens = (questions.select("question_id", F.explode(F.array_distinct(
-        F.split(F.lower(F.col("text")), WS_CLASS + "+"))).alias("term"))
+        split_words(F.lower(F.col("text"))))).alias("term"))
         .where(F.col("term") != ""))
     return _best(tokens.join(dictionary, "term"))
 
@@ -73,9 +73,18 @@ def match_terms_substring(questions: DataFrame, dictionary: DataFrame, gram: int
 def extract_entities(questions: DataFrame, dictionary: DataFrame, roles=("district", "state")) -> DataFrame:
     """The district and state a question names: a token match, else a substring match, else null.
 
-    Substring matching runs only for questions still missing a token match in
-    some role.  Output: question_id, district, district_how, state, state_how.
+    Every distinct text is matched once.  Substring matching runs only for texts still missing
+    a token match in some role.  Output: question_id, district, district_how, state, state_how.
     """
+    asked = questions.select("question_id", F.lower("text").alias("text"))
+    texts = materialize(asked.select("text").distinct().withColumn("question_id", F.monotonically_increasing_id()), "texts")
+    places = materialize(_text_places(texts, dictionary, roles).join(texts, "question_id").drop("question_id"), "text_places")
+    return (asked.join(places, "text", "left")
+            .select("question_id", *[c for r in roles for c in (r, f"{r}_how")]))
+
+
+def _text_places(questions: DataFrame, dictionary: DataFrame, roles) -> DataFrame:
+    """The places of the texts that name one."""
     token = materialize(match_terms_token(questions, dictionary).withColumn("how", F.lit("token")), "tokens")
     complete = token.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") == len(roles)).select("question_id")
@@ -83,9 +92,7 @@ def extract_entities(questions: DataFrame, dictionary: DataFrame, roles=("distri
     sub = match_terms_substring(rest, dictionary).withColumn("how", F.lit("substring"))
     sub = sub.join(token.select("question_id", "role"), ["question_id", "role"], "left_anti")
     both = token.unionByName(sub)
-    wide = both.groupBy("question_id").agg(*[
+    return both.groupBy("question_id").agg(*[
         x for r in roles for x in (
             F.max(F.when(F.col("role") == r, F.col("canonical"))).alias(r),
             F.max(F.when(F.col("role") == r, F.col("how"))).alias(f"{r}_how"))])
-    return (questions.select("question_id").join(wide, "question_id", "left")
-            .select("question_id", *[c for r in roles for c in (r, f"{r}_how")]))

@@ -166,17 +166,21 @@ def substring_hits(patterns: DataFrame, texts: DataFrame, id_col: str, text_col:
     cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.length("_t"), F.lit(1)), F.lit(step)),
                        lambda i: F.substring(F.col("_t"), i, F.lit(step + found["longest"] - 1)))
     pieces = (texts.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_t")).where(F.length("_t") >= 1)
-              .select("_id", F.posexplode(cuts).alias("_no", "_piece")))
-    keys = pieces.select("_id", "_no", F.explode(F.array_distinct(F.concat(
-        *(runs("_piece", n) for n in sorted(found["sizes"]))))).alias("key"))
+              .select("_id", F.posexplode(cuts).alias("_no", "_piece"))
+              # Texts take little room in files but much work, so they are dealt out by number and not by size.
+              .repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "_id", "_no"))
+    options = materialize(asked.select("pattern", F.explode(F.array_distinct(runs("pattern", gram))).alias("key")), "options")
+    starts_at = pieces.select("*", F.explode(F.sequence(F.lit(1), F.length("_piece"))).alias("_at"))
+    keys = (starts_at.select("_id", "_no", F.explode(F.array(
+        *(F.substring("_piece", F.col("_at"), F.lit(n)) for n in sorted(found["sizes"])))).alias("key"))
+        .join(options.select("key").distinct(), "key", "left_semi"))  # runs that no pattern has are of no use
 
     held = keys.groupBy("key").count()
-    options = asked.select("pattern", F.explode(F.array_distinct(runs("pattern", gram))).alias("key"))
     # A pattern with a run that no piece has occurs nowhere.
     rarest = options.join(held, "key", "left").groupBy("pattern").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "key")).alias("least")).where("least.n > 0")
     starts = materialize(rarest.select("pattern", "least.key"), "starts")
-    near = keys.join(starts, "key").select("_id", "_no", "pattern")
+    near = keys.join(starts, "key").select("_id", "_no", "pattern").distinct()
     return (near.join(pieces, ["_id", "_no"]).where(F.contains("_piece", "pattern"))
             .select("pattern", F.col("_id").alias(id_col)).distinct())
 

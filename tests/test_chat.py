@@ -53,3 +53,15 @@ def test_keyword_intent_inside_words(spark):
                               "question_id long, text string")
     got = {r.question_id: r.is_lookup for r in entities.keyword_intent(q).collect()}
     assert got == {1: True, 2: False, 3: True}
+
+
+def test_each_distinct_text_is_matched_once(spark, monkeypatch):
+    """Made-up questions: a text that many people send costs no more than one."""
+    from dirsift.operators import entities
+    matched, match = [], entities.match_terms_token
+    monkeypatch.setattr(entities, "match_terms_token", lambda texts, terms: matched.append(texts.count()) or match(texts, terms))
+    asked = spark.createDataFrame([(i, "pumps in PUNE" if i % 2 else "Pumps in xpunex") for i in range(8)] + [(8, "thanks")], "question_id long, text string")
+    terms = spark.createDataFrame([("district", "pune", "Pune", 3)], "role string, term string, canonical string, first_row long")
+    found = {r.question_id: (r.district, r.district_how, r.state) for r in entities.extract_entities(asked, terms).collect()}
+    assert found == {i: ("Pune", "token" if i % 2 else "substring", None) for i in range(8)} | {8: (None, None, None)}
+    assert matched == [3]
