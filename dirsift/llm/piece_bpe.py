@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import accumulate
 from operator import add
 
 import numpy as np
@@ -154,6 +155,14 @@ def id_lists(ids: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
+def ids_of_rows(column: pa.ListArray) -> list[list[int] | None]:
+    """The ids of each row as a list, null rows as None; all ids of the column are converted at once."""
+    ids = column.flatten().to_numpy(zero_copy_only=False).tolist()
+    sizes = column.value_lengths().to_pylist()
+    ends = accumulate(size or 0 for size in sizes)
+    return [None if size is None else ids[end - size:end] for size, end in zip(sizes, ends)]
+
+
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and ``tokens`` of every text, and ``merged``.
 
@@ -188,7 +197,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, tokens_col: str = "tokens
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 piece = batch.slice(part, 256)
-                tokens = piece.column(tokens_col).to_pylist()
+                tokens = ids_of_rows(piece.column(tokens_col))
                 texts = iter(library.decode([t for t in tokens if t is not None]))
                 decoded = pa.array([None if t is None else next(texts) for t in tokens], pa.string())
                 yield pa.RecordBatch.from_arrays([*map(piece.column, kept), decoded], [*kept, "decoded"])

@@ -1,5 +1,6 @@
 """Token ids and counts equal those of the tokenizer libraries."""
 
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
@@ -49,6 +50,13 @@ def test_pieces(spark):
     assert piece_bpe.decode_pieces(piece_bpe.encode_pieces(docs.limit(0), path), path).count() == 0
 
 
+def test_ids_of_rows_are_lists():
+    column = pa.array([[9], None, [], [2, 3], [4]], pa.list_(pa.int32()))
+    assert piece_bpe.ids_of_rows(column) == column.to_pylist()
+    assert piece_bpe.ids_of_rows(column.slice(1, 3)) == [None, [], [2, 3]]
+    assert piece_bpe.ids_of_rows(column.slice(0, 0)) == []
+
+
 def test_pieces_that_the_library_does_not_confirm():
     encoder = piece_bpe.PieceEncoder(sentencepiece.SentencePieceProcessor(model_file=byte_bpe.tokenizer_file("piece_bpe_32k.model")))
     encoder.order = {}  # as if nothing could be merged
