@@ -1,5 +1,6 @@
 """Merging repeated outlets and adding delivered ones, on small invented rows."""
 
+from dirsift.functions.text import single_spaced
 from dirsift.operators import listings
 
 COLUMNS = ("s_no", "name", "location", "address", "district", "state", "bank", "pincode")
@@ -19,6 +20,12 @@ def merge(rows):
     return kept, listings.merge_listings(rows, kept)
 
 
+def test_single_spaced(spark):
+    texts = ["a b", "a  b", " a\t\nb ", "é b", "é  b", "a\u2003\xa0b", "a\x1cb", "", "  ", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(single_spaced("t").alias("t"))
+    assert [r.t for r in rows.collect()] == ["a b", "a b", " a b ", "é b", "é b", "a b", "a b", "", " ", None]
+
+
 def test_merge(spark):
     rows = directory(spark, [(7, outlet("Alpha  Fuels")), (3, outlet("ALPHA \nfuels")), (4, outlet("Alpha Fuels", "")),
                              (5, outlet("AlphaFuels")), (9, outlet(None)), (8, outlet(None))])
