@@ -157,10 +157,11 @@ def term_dictionary(df: DataFrame, roles=("district", "state"), order_col: str =
     """Place-name terms per role: (role, term, canonical, first_row).
 
     term is the lower-cased value with white space stripped; canonical is the
-    value at the smallest ``order_col`` that gives the term.
+    value at the smallest ``order_col`` that gives the term.  Rows are reduced to
+    the distinct combinations of ``roles`` first.
     """
     pairs = F.array(*[F.struct(F.lit(r).alias("role"), F.col(r).alias("value")) for r in roles])
-    rows = (df.select(F.col(order_col).alias("first_row"), F.inline(pairs))
+    rows = (df.groupBy(*roles).agg(F.min(order_col).alias("first_row")).select("first_row", F.inline(pairs))
             .where(F.col("value").isNotNull())
             .withColumn("term", strip_ws(F.lower("value")))
             .where(F.col("term") != ""))

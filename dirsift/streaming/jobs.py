@@ -56,11 +56,9 @@ def answer_stream(questions: DataFrame, directory: DataFrame, dictionary: DataFr
         if _committed_before(sink, batch, batch_id):
             return
         new = _stage(distinct_questions(batch), f"{out_dir}/_staging/questions-{batch_id}")
-        answered = ans.answer_questions(new, directory, dictionary, index=index)
-        stored = _stage(answered, f"{out_dir}/_staging/batch={batch_id}")
-        outputs = {"answers": stored}
+        outputs = {"answers": ans.answer_questions(new, directory, dictionary, index=index)}
         if with_log:
-            outputs["log"] = history.chat_log(stored)
+            outputs["log"] = lambda written: history.chat_log(written("answers"))
         sink.write_batch(batch_id, outputs)
 
     return _run(questions.dropDuplicates(["question_id"]), handle, checkpoint, trigger_once)

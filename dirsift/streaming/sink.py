@@ -15,6 +15,7 @@ the stream open the last version and what came since, however long it has run.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -75,14 +76,19 @@ class CommittedBatchSink:
             raise ValueError(f"{self.path} holds the output of stream {min(streams - {own})}; a new checkpoint needs a new folder")
         return batch_id <= place.batch or commits is not None and not commits.where(F.col("batch") == batch_id).isEmpty()
 
-    def write_batch(self, batch_id: int, outputs: dict[str, DataFrame]) -> None:
-        """Write every named output of ``batch_id``, then commit them together, unless it is committed already."""
+    def write_batch(self, batch_id: int, outputs: dict[str, DataFrame | Callable[[Callable[[str], DataFrame]], DataFrame]]) -> None:
+        """Write every named output of ``batch_id``, then commit them together, unless it is committed already.
+
+        An output may be given as a function.  It is called with a reader of the outputs
+        before it by name, so that one output can be made from another as it was written.
+        """
         spark = next(iter(outputs.values())).sparkSession
         if self.holds(spark, batch_id):
             return
         since, attempt = self.place(spark).since, "a-" + uuid.uuid4().hex
+        paths = {name: f"{since}/{name}/batch={batch_id}/attempt={attempt}" for name in outputs}
         for name, df in outputs.items():
-            self._write(df, name, f"{since}/{name}/batch={batch_id}/attempt={attempt}")
+            self._write(df(lambda other: spark.read.parquet(paths[other])) if callable(df) else df, name, paths[name])
         spark.createDataFrame([(_stream_id(spark),)], "stream string").coalesce(1).write.parquet(
             f"{since}/_commits/batch={batch_id}/attempt={attempt}")
         if self.commits(spark).count() >= self.merge_after:

@@ -99,6 +99,12 @@ def test_committed_sink_ignores_uncommitted_attempts(spark, scratch):
     assert sorted(r.x for r in sink.read(spark, "t").collect()) == [1, 1, 2]
 
 
+def test_an_output_is_made_from_another_as_written(spark, scratch):
+    sink = CommittedBatchSink(os.path.join(scratch, "sink"))
+    sink.write_batch(0, {"t": spark.range(3).withColumn("x", F.uuid()), "u": lambda written: written("t").where("id > 0")})
+    assert _rows(sink.read(spark, "u")) == _rows(sink.read(spark, "t").where("id > 0"))
+
+
 def test_merged_batches_read_the_same_from_few_files(spark, scratch):
     sink = CommittedBatchSink(os.path.join(scratch, "sink"), divided={"t": "b"}, latest=("last",), merge_after=4)
     for batch in range(10):
