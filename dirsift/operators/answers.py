@@ -24,16 +24,12 @@ PREVIEW_TYPE = ("array<struct<row_id:bigint,name:string,location:string,address:
                 "district:string,state:string,bank:string>>")
 
 
-def answer_questions(questions: DataFrame, directory: DataFrame, dictionary: DataFrame,
-                     keywords=LOOKUP_KEYWORDS, preview_rows: int = 5,
-                     index: search.DirectoryIndex | None = None) -> DataFrame:
-    """Route, extract, search and reply for every question.
+def search_places(questions: DataFrame, directory: DataFrame, dictionary: DataFrame, keywords=LOOKUP_KEYWORDS,
+                  preview_rows: int = 5, index: search.DirectoryIndex | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Route the questions and search for the places of the lookups, each distinct pair of places once.
 
-    ``questions`` must already be one row per question_id with non-empty text
-    (see :func:`dirsift.operators.entities.distinct_questions`).  Output:
-    question_id, session_id, text, route, district, state, status, n_matches,
-    reply, preview.  Streams pass an ``index`` of the directory, built once with
-    ``preview_rows`` rows.
+    Returns the routed questions; per lookup its district, state, status, n_matches,
+    reply and ``tkey``, the key of its search; and (tkey, preview) of every search with hits.
     """
     index = index or search.directory_index(directory, preview_rows)
     routed = keyword_intent(questions, keywords).withColumn(
@@ -44,16 +40,39 @@ def answer_questions(questions: DataFrame, directory: DataFrame, dictionary: Dat
     req = search.effective_filters(pairs)
     res = search.run_cascade(directory, req.select("tkey", "pid", "f_state", "f_district", "f_bank"), index=index)
     heads = search.first_rows(res, index.heads, preview_rows)
-    preview = (heads.groupBy("tkey").agg(F.array_sort(F.collect_list(
+    previews = (heads.groupBy("tkey").agg(F.array_sort(F.collect_list(
         F.struct("rank", *PREVIEW_COLUMNS))).alias("_p"))
         .select("tkey", F.expr("transform(_p, x -> struct(" + ", ".join(
-            f"x.{c} AS {c}" for c in PREVIEW_COLUMNS) + "))").alias("preview")))
-    per_pair = res.triples.select("tkey", "status", "n_matches").join(preview, "tkey", "left")
-    answered = (req.select("question_id", "district", "state", "tkey").join(per_pair, "tkey")
-                .withColumn("reply", F.when(F.col("status") == "ok", count_reply("n_matches")))
-                .withColumn("preview", F.when((F.col("status") == "ok") & (F.col("n_matches") > 0),
-                                              F.col("preview")).cast(PREVIEW_TYPE))
-                .drop("tkey"))
+            f"x.{c} AS {c}" for c in PREVIEW_COLUMNS) + "))").cast(PREVIEW_TYPE).alias("preview")))
+    found = (req.select("question_id", "district", "state", "tkey").join(res.triples.select("tkey", "status", "n_matches"), "tkey")
+             .withColumn("reply", F.when(F.col("status") == "ok", count_reply("n_matches"))))
+    return routed, found, previews
+
+
+def answers_and_previews(questions: DataFrame, directory: DataFrame, dictionary: DataFrame,
+                         index: search.DirectoryIndex | None = None) -> tuple[DataFrame, DataFrame]:
+    """The answers of :func:`answer_questions` with ``tkey`` instead of a preview, and (tkey, preview) once per search.
+
+    Many questions share a search, so histories carry its key and take the preview at the end.
+    """
+    routed, found, previews = search_places(questions, directory, dictionary, index=index)
+    answers = routed.select("question_id", "session_id", "text", "route").join(found, "question_id", "left")
+    return answers, previews
+
+
+def answer_questions(questions: DataFrame, directory: DataFrame, dictionary: DataFrame,
+                     keywords=LOOKUP_KEYWORDS, preview_rows: int = 5,
+                     index: search.DirectoryIndex | None = None) -> DataFrame:
+    """Route, extract, search and reply for every question.
+
+    ``questions`` must already be one row per question_id with non-empty text
+    (see :func:`dirsift.operators.entities.distinct_questions`).  Output:
+    question_id, session_id, text, route, district, state, status, n_matches,
+    reply, preview.  Streams pass an ``index`` of the directory, built once with
+    ``preview_rows`` rows.
+    """
+    routed, found, previews = search_places(questions, directory, dictionary, keywords, preview_rows, index)
+    answered = found.join(previews, "tkey", "left").drop("tkey")
     return (routed.select("question_id", "session_id", "text", "route")
             .join(answered, "question_id", "left")
             .select("question_id", "session_id", "text", "route", "district", "state", "status",

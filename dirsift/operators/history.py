@@ -47,17 +47,21 @@ def newest_first(visible: DataFrame, block_width: int = 1 << 16) -> DataFrame:
     return ranked.select("session_id", "position", *[c for c in visible.columns if c != "session_id"])
 
 
-def visible_history(answers: DataFrame, clears: DataFrame) -> DataFrame:
-    """The newest-first view of answered questions.
+def light_log(answers: DataFrame) -> DataFrame:
+    """The chat log of ``answers`` without previews; ``shown`` says which one an entry takes.
 
-    Entries are numbered without their previews.  A preview depends on the
-    searched district and state alone, so each is joined once per such pair, at the end.
+    That is the key of its search, or for entries without a preview a text of their own, which spreads them evenly.
     """
-    pair = ("district", "state")
-    previews = (answers.where("n_matches > 0").select(*[F.col(c).alias(f"_{c}") for c in pair], F.col("preview").alias("_preview"))
-                .dropDuplicates([f"_{c}" for c in pair]))
-    light = answers.withColumn("preview", F.lit(None).cast(PREVIEW_TYPE))
-    view = newest_first(history_after_clear(chat_log(light, pair), clears))
-    same = (F.col("kind") == "bot_df") & F.col("district").eqNullSafe(F.col("_district")) & F.col("state").eqNullSafe(F.col("_state"))
-    return (view.join(previews, same, "left").withColumn("preview", F.col("_preview"))
-            .drop(*pair, "_preview", *[f"_{c}" for c in pair]))
+    log = chat_log(answers.withColumn("preview", F.lit(None).cast(PREVIEW_TYPE)), ("tkey",)).drop("preview")
+    return log.withColumn("shown", F.when(F.col("kind") == "bot_df", F.col("tkey")).otherwise(F.col("question_id").cast("string"))).drop("tkey")
+
+
+def visible_history(log: DataFrame, clears: DataFrame, previews: DataFrame, source: tuple[str, ...] = ()) -> DataFrame:
+    """The newest-first view of a :func:`light_log`.
+
+    Entries are matched with clears and numbered without their previews, of which
+    there is one per search (tkey, preview) and value of the columns ``source``.
+    """
+    view = newest_first(history_after_clear(log, clears))
+    return (view.join(previews.withColumnRenamed("tkey", "shown"), ["shown", *source], "left")
+            .select("session_id", "position", *LOG_COLUMNS[1:]))

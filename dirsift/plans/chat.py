@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dirsift.operators import answers as ans
 from dirsift.operators import entities, history, profile
-from dirsift.plans.common import cleaned_directory, store_table
+from dirsift.plans.common import cleaned_directory, store_table, stored_directory
 from dirsift.session import materialize
 from dirsift.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def extract_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def answers_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ans.answer_questions(questions(spark, base_dir), cleaned_directory(spark, base_dir), dictionary(spark, base_dir))
+    return ans.answer_questions(questions(spark, base_dir), *stored_directory(spark, base_dir))
 
 
 def answer_questions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,6 +82,8 @@ def history_after_clear(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def visible_chat_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every session's visible history, newest first, stored in session order so that one session is read from few files."""
-    view = history.visible_history(materialize(answers_table(spark, base_dir), "answers"), read_table(spark, base_dir, "chat_clears"))
+    answers, previews = ans.answers_and_previews(questions(spark, base_dir), *stored_directory(spark, base_dir))
+    log = history.light_log(materialize(answers, "answers"))
+    view = history.visible_history(log, read_table(spark, base_dir, "chat_clears"), materialize(previews, "previews"))
     view = view.repartitionByRange("session_id", "position").sortWithinPartitions("session_id", "position")
     return store_table(view, spark, "visible_chat_history", "history")

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dirsift.operators import profile
-from dirsift.plans.common import cleaned_directory, store_table
+from dirsift.plans.common import cleaned_directory, store_table, stored_directory
 from dirsift.session import materialize, run_dir
 from dirsift.streaming import jobs
 from dirsift.streaming.sink import CommittedBatchSink
@@ -29,15 +28,10 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def _static(spark: SparkSession, base_dir: str):
-    directory = materialize(cleaned_directory(spark, base_dir), "directory")
-    return directory, materialize(profile.term_dictionary(directory), "dictionary")
-
-
 def answer_question_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer the chat question stream into an append-only answers table."""
     out = run_dir(spark, "answer_question_stream")
-    directory, dictionary = _static(spark, base_dir)
+    directory, dictionary = stored_directory(spark, base_dir)
     jobs.answer_stream(table_stream(spark, base_dir, "chat_questions"), directory, dictionary,
                        out, f"{out}/checkpoint", with_log=False)
     return CommittedBatchSink(out).read(spark, "answers", jobs.ANSWER_SCHEMA)
@@ -46,7 +40,7 @@ def answer_question_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def chat_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grow the chat log from the chat question stream."""
     out = run_dir(spark, "chat_log_stream")
-    directory, dictionary = _static(spark, base_dir)
+    directory, dictionary = stored_directory(spark, base_dir)
     jobs.answer_stream(table_stream(spark, base_dir, "chat_questions"), directory, dictionary,
                        out, f"{out}/checkpoint", with_log=True)
     return CommittedBatchSink(out).read(spark, "log", jobs.LOG_SCHEMA)
@@ -72,7 +66,7 @@ def history_events(questions: DataFrame, clears: DataFrame) -> DataFrame:
 def visible_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep every session's visible history current from the question and clear streams."""
     out = run_dir(spark, "visible_history_stream")
-    directory, dictionary = _static(spark, base_dir)
+    directory, dictionary = stored_directory(spark, base_dir)
     events = history_events(table_stream(spark, base_dir, "chat_questions"),
                             table_stream(spark, base_dir, "chat_clears"))
     jobs.history_stream(events, directory, dictionary, out, f"{out}/checkpoint")
@@ -91,7 +85,7 @@ def usage_events(requests: DataFrame, questions: DataFrame) -> DataFrame:
 def daily_usage_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep requests, sessions and fruitless requests per day and channel current from both streams."""
     out = run_dir(spark, "daily_usage_stream")
-    directory, dictionary = _static(spark, base_dir)
+    directory, dictionary = stored_directory(spark, base_dir)
     events = usage_events(table_stream(spark, base_dir, "search_requests"), table_stream(spark, base_dir, "chat_questions"))
     jobs.usage_stream(events, directory, dictionary, out, f"{out}/checkpoint")
     return jobs.read_daily_usage(spark, out)

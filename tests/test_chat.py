@@ -65,3 +65,15 @@ def test_each_distinct_text_is_matched_once(spark, monkeypatch):
     found = {r.question_id: (r.district, r.district_how, r.state) for r in entities.extract_entities(asked, terms).collect()}
     assert found == {i: ("Pune", "token" if i % 2 else "substring", None) for i in range(8)} | {8: (None, None, None)}
     assert matched == [3]
+
+
+def test_questions_with_one_search_share_a_preview(spark):
+    d = directory(spark)
+    q = spark.createDataFrame([(i, 1, "find Pune") for i in (1, 2, 3)] + [(4, 2, "what is octane")],  # made-up messages
+                              "question_id long, session_id long, text string")
+    answered, previews = answers.answers_and_previews(q, d, profile.term_dictionary(d))
+    assert "preview" not in answered.columns and previews.count() == 1
+    view = history.visible_history(history.light_log(answered), spark.createDataFrame([(2, 1)], "clear_id long, session_id long"), previews)
+    got = [(r.session_id, r.position, r.question_id, r.kind, r.preview and [p.row_id for p in r.preview]) for r in view.collect()]
+    assert sorted(got, key=lambda r: r[:2]) == [(1, 1, 3, "bot_df", [3, 4]), (1, 2, 3, "bot", None), (1, 3, 3, "user", None),
+                                                (2, 1, 4, "bot", None), (2, 2, 4, "user", None)]
