@@ -104,7 +104,7 @@ def history_stream(events: DataFrame, directory: DataFrame, dictionary: DataFram
     ``events`` has kind ('question' or 'clear'), id, session_id, text.  A batch
     appends its log entries and clears and reads nothing of earlier ones, so
     its work does not grow with the history.  :func:`read_history_view` shows
-    what the sessions see.
+    what the sessions see.  Previews are stored once per search of a batch.
     """
     sink, index = _history_sink(out_dir), search.directory_index(directory)
 
@@ -115,8 +115,8 @@ def history_stream(events: DataFrame, directory: DataFrame, dictionary: DataFram
         qs = batch.where(F.col("kind") == "question").select(
             F.col("id").alias("question_id"), "session_id", "text")
         clears = batch.where(F.col("kind") == "clear").select(F.col("id").alias("clear_id"), "session_id")
-        answered = ans.answer_questions(distinct_questions(qs), directory, dictionary, index=index)
-        sink.write_batch(batch_id, {"log": history.chat_log(answered).select("*", _session_bucket()),
+        answered, previews = ans.answers_and_previews(distinct_questions(qs), directory, dictionary, index=index)
+        sink.write_batch(batch_id, {"log": history.light_log(answered).select("*", _session_bucket()), "previews": previews,
                                     "clears": clears.select("*", _session_bucket())})
 
     return _run(events.dropDuplicates(["kind", "id"]), handle, checkpoint, trigger_once)
@@ -125,14 +125,16 @@ def history_stream(events: DataFrame, directory: DataFrame, dictionary: DataFram
 def read_history_view(spark: SparkSession, out_dir: str, sessions: list[int] | None = None) -> DataFrame:
     """What every session sees of its history now, newest first; for some ``sessions``, only their folders are read."""
     sink = _history_sink(out_dir)
-    log = sink.read(spark, "log", LOG_SCHEMA + ", bucket int")
+    log = sink.read(spark, "log", "session_id bigint, question_id bigint, entry_no int, kind string, text string, shown string, bucket int",
+                    keep_batch=True)
+    previews = sink.read(spark, "previews", "tkey string, preview " + ans.PREVIEW_TYPE, keep_batch=True)
     clears = sink.read(spark, "clears", "clear_id bigint, session_id bigint, bucket int")
     if sessions is not None:
         asked = spark.createDataFrame([(s,) for s in sessions], "session_id long")
         buckets = [r["bucket"] for r in asked.select(_session_bucket()).distinct().collect()]
         log, clears = (df.where(F.col("bucket").isin(buckets)).join(F.broadcast(asked), "session_id", "left_semi")  # as long as the caller's list
                        for df in (log, clears))
-    return history.newest_first(history.history_after_clear(log.drop("bucket"), clears))
+    return history.visible_history(log.drop("bucket"), clears, previews, source=("batch",))
 
 
 def _usage_sink(out_dir: str) -> CommittedBatchSink:

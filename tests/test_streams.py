@@ -69,6 +69,18 @@ def test_replayed_history_batch_changes_nothing(spark, scratch):
     assert _rows(jobs.read_history_view(spark, out)) == view
 
 
+def test_history_stream_stores_a_preview_once_per_search(spark, scratch):
+    directory = fixtures.directory(spark).cache()
+    events = spark.createDataFrame([("question", i, i % 2, "find Pune") for i in range(6)],  # made-up messages
+                                   "kind string, id long, session_id long, text string")
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    _drop(spark, events, src, [events.where("id < 3"), events.where("id >= 3")])
+    jobs.history_stream(_stream(spark, src, events.schema), directory, profile.term_dictionary(directory), out, os.path.join(scratch, "ck"))
+    assert CommittedBatchSink(out).read(spark, "previews").count() == 2  # one per batch
+    shown = jobs.read_history_view(spark, out).where("kind = 'bot_df'").collect()
+    assert [[p.row_id for p in r.preview] for r in shown] == [[3, 4]] * 6
+
+
 STREAMS = {
     "chat_questions": [(streams.answer_question_stream, chat.answer_questions), (streams.chat_log_stream, chat.chat_log),
                        (streams.visible_history_stream, chat.visible_chat_history)],
