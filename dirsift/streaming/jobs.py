@@ -161,7 +161,7 @@ def usage_stream(events: DataFrame, directory: DataFrame, dictionary: DataFrame,
         searches = _stage(search.effective_filters(batch.where("channel = 'search'")), f"{out_dir}/_staging/searches-{batch_id}")
         found = searches.select("id", "tkey").join(search.run_cascade(directory, searches, index=index).triples, "tkey")
         asked = distinct_questions(batch.where("channel = 'chat'").withColumnRenamed("id", "question_id"))
-        answered = ans.answer_questions(asked.select("question_id", "session_id", "text"), directory, dictionary, index=index)
+        answered, _ = ans.answers_and_previews(asked.select("question_id", "session_id", "text"), directory, dictionary, index=index)
         outcomes = found.select(F.lit("search").alias("channel"), "id", "status", "n_matches").unionByName(
             answered.select(F.lit("chat").alias("channel"), F.col("question_id").alias("id"), "status", "n_matches"))
         fruitless = F.count_if((F.col("status") == "invalid_pattern") | (F.col("n_matches") == 0))
