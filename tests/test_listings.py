@@ -84,3 +84,11 @@ def test_refreshing_twice_changes_nothing(spark):
     rows = sorted((r.row_id, r.name, r.district, r.state, r.bank) for r in done.collect())
     assert rows == [(1, "alpha", "sonpur", "NORTH", "Hill Bank"), (4, "Beta", "Ara", "SOUTH", "Hill Bank"), (5, "gamma", "Ara", "SOUTH", None)]
     assert sorted(map(tuple, listings.refresh_listings(done, delivered).collect()), key=repr) == sorted(map(tuple, done.collect()), key=repr)
+
+
+def test_new_listings_are_told_without_the_directory_rows(spark):
+    known = directory(spark, [(2, outlet("Alpha")), (11, outlet("Alpha"))])
+    delivered = spark.createDataFrame([("a", 1, *outlet("ALPHA")), ("a", 2, *outlet("Beta"))], f"file string, record_no long, {SCHEMA}")
+    new = listings.new_listings(known, delivered)
+    assert [(r.row_id, r.name, r.file) for r in new.collect()] == [(12, "Beta", "a")]
+    assert set(new.columns) == {*known.columns, "file"}
