@@ -161,3 +161,14 @@ def test_long_filters_are_exported(spark, scratch):
     assert [r.n_rows for r in search.search_request_exports(spark, scratch).collect()] == [1, 1]
     search.faceted_search_export(spark, scratch, district=name.strip(), out_dir=f"{scratch}/out")
     assert len(os.path.basename(spark.read.parquet(f"{scratch}/out/report").first().folder)) < 60
+
+
+def test_hits_are_exported_without_a_shuffle(spark, scratch, monkeypatch, capsys):
+    write_tables(spark, scratch)
+    written = []
+    monkeypatch.setattr(search, "write_csv", lambda df, *args, **options: written.append(df))
+    search.search_request_exports(spark, scratch)
+    capsys.readouterr()
+    written[0].explain()
+    plan = capsys.readouterr().out  # the last step stands first
+    assert plan.index("Join") < plan.index("Exchange")

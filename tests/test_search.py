@@ -64,6 +64,17 @@ def test_first_rows_in_directory_order(spark):
     assert 9 not in got
 
 
+def test_gathered_rows_are_the_matching_rows(spark):
+    _, res, tr = _run(spark)
+    d = directory(spark).unionByName(directory(spark).where("row_id < 4"))
+    names = res.triples.select("tkey", F.upper("tkey").alias("search"))
+    columns = ["search", *d.columns]
+    expected = sorted(map(repr, search.matching_rows(res, d).join(names, "tkey").select(columns).collect()))
+    for per_task in (2, 1000):
+        assert sorted(map(repr, search.gathered_rows(res, d, names, per_task).select(columns).collect())) == expected
+    assert search.gathered_rows(search.run_cascade(d, tr.limit(0)), d, names).isEmpty()
+
+
 def test_single_search_raises_on_reached_invalid_pattern(spark):
     d = directory(spark)
     with pytest.raises(ValueError):
