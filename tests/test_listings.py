@@ -2,6 +2,7 @@
 
 from dirsift.functions.text import single_spaced
 from dirsift.operators import listings
+from dirsift.session import materialize
 
 COLUMNS = ("s_no", "name", "location", "address", "district", "state", "bank", "pincode")
 SCHEMA = ", ".join(f"{c} string" for c in COLUMNS)
@@ -86,6 +87,42 @@ def test_refreshing_twice_changes_nothing(spark):
     assert sorted(map(tuple, listings.refresh_listings(done, delivered).collect()), key=repr) == sorted(map(tuple, done.collect()), key=repr)
 
 
+def arrived(spark, rows):
+    """Delivered rows of file, record_no, name, district and state."""
+    return spark.createDataFrame(rows, "file string, record_no long, name string, district string, state string").selectExpr(
+        "*", *(f"CAST(NULL AS STRING) AS {c}" for c in ("location", "address", "bank", "pincode")))
+
+
+def test_refreshing_stores_directory_rows_once_and_apart(spark, monkeypatch):
+    stored = {}
+
+    def keep(df, name):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    monkeypatch.setattr(listings, "materialize", keep)
+    known = directory(spark, [(3, place("North", "Sonpur", name="Alpha")), (4, place("South", "Ara", name="Beta"))])
+    done = listings.refresh_listings(known, arrived(spark, [("f", 1, "Gamma", "Ara", "South"), ("f", 2, "beta", "Ara", "South")]))
+    assert sorted((r.row_id, r.name) for r in done.collect()) == [(3, "Alpha"), (4, "Beta"), (5, "Gamma")]
+    holding = {n: sorted(r.name for r in t.collect()) for n, t in stored.items() if "name" in t.columns}
+    assert [n for n, names in holding.items() if "Alpha" in names] == ["directory"]
+    assert holding["directory"] == ["Alpha", "Beta"]
+    assert holding["delivered"] == ["Gamma", "beta"]
+
+
+def test_refreshing_keeps_odd_rows(spark):
+    odd = [(1, place("North", "Sonpur", name="Alpha")), (1, place("North", "Sonpur", name="Alpha")),  # one row_id twice
+           (2, place(None, None, None, None)), (6, place("", "", "", "")), (7, place(None, None, None, None))]
+    none = arrived(spark, [])
+    rows = lambda done: sorted((r.row_id, r.name, r.district, r.state) for r in done.collect())
+    old = [(1, "Alpha", "Sonpur", "North"), (1, "Alpha", "Sonpur", "North"), (2, None, None, None), (6, "", "", "")]
+    assert rows(listings.refresh_listings(directory(spark, odd), none)) == old
+    come = arrived(spark, [("f", 1, None, None, None), ("f", 2, None, "Ara", None), ("f", 2, None, "Ara", None)])
+    assert rows(listings.refresh_listings(directory(spark, odd), come)) == [*old, (8, None, "Ara", None)]
+    assert rows(listings.refresh_listings(directory(spark, []), come)) == [(1, None, None, None), (2, None, "Ara", None)]
+    assert rows(listings.refresh_listings(directory(spark, []), none)) == []
+
+
 def test_new_listings_are_told_without_the_directory_rows(spark):
     known = directory(spark, [(2, outlet("Alpha")), (11, outlet("Alpha"))])
     delivered = spark.createDataFrame([("a", 1, *outlet("ALPHA")), ("a", 2, *outlet("Beta"))], f"file string, record_no long, {SCHEMA}")
