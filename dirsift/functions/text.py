refresh_directory: find texts with odd white space by one test

Symptom: refresh_directory spent much of its CPU time on comparing listings by their seven text columns.
Evidence: Every column was tested for ten kinds of white space one by one. In a trial over 1.3 million outlets, seven columns took 5.9 s and four 1.8 s, so the cost grew far faster than the columns; overlong generated code is the likely reason, which was not proven.
Fix: One short expression finds the texts that may need their white space changed; the others stay as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2265 -> 1792 s, shuffle 6.57 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.85 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 436 -> 390 MB; at 6 GB of input CPU 10286 -> 7855 s, shuffle 39.72 -> 39.81 GB, spill 0.65 -> 0.00 GB, read 25.75 -> 23.16 GB, longest task 70 -> 35 s, peak JVM execution memory of a task 1577 -> 738 MB; with hot keys, at 1 GB of input CPU 2118 -> 1959 s, shuffle 6.66 -> 6.68 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.89 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 436 -> 390 MB.

@@ -54,9 +54,13 @@ def split_words(c: str | Column) -> Column:
 
 
 def single_spaced(c: str | Column) -> Column:
-    """Every run of white space as one space."""
+    """Every run of white space as one space.
+
+    One short test finds the texts that may need it; a test for each white space
+    character costs far more once many columns are compared.
+    """
     c = col_(c)
-    return F.when(_only_plain_spaces(c) & ~F.contains(c, F.lit("  ")), c).otherwise(F.regexp_replace(c, f"{WS_CLASS}+", " "))
+    return F.when(c.rlike("[^ -~]|  "), F.regexp_replace(c, f"{WS_CLASS}+", " ")).otherwise(c)
 
 
 def strip_ws(c: str | Column) -> Column:

@@ -22,9 +22,10 @@ def merge(rows):
 
 
 def test_single_spaced(spark):
-    texts = ["a b", "a  b", " a\t\nb ", "é b", "é  b", "a\u2003\xa0b", "a\x1cb", "", "  ", None]
+    texts = ["a b", "a  b", " a\t\nb ", "é b", "é  b", "a\u2003\xa0b", "a\x1cb", "", "  ", None, " a b ", "a\nb", "a\x7fb\x00", "~!  ", "é"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(single_spaced("t").alias("t"))
-    assert [r.t for r in rows.collect()] == ["a b", "a b", " a b ", "é b", "é b", "a b", "a b", "", " ", None]
+    assert [r.t for r in rows.collect()] == ["a b", "a b", " a b ", "é b", "é b", "a b", "a b", "", " ", None,
+                                             " a b ", "a b", "a\x7fb\x00", "~! ", "é"]
 
 
 def test_merge(spark):
